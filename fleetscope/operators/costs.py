@@ -185,7 +185,9 @@ def vm_wide(instances: DataFrame, disks: DataFrame, snapshots: DataFrame,
     instance_cost = F.coalesce(F.col("_hourly") * F.lit(HOURS_PER_MONTH), F.lit(0)).cast("double")
     disk_cost = F.coalesce(F.col("_disk_cost"), F.lit(0)).cast("double")
     snap_cost = F.coalesce(snap_gib * F.col("_snap_rate").cast("double"), F.lit(0.0))
-    typed = [F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for _, name in TYPED_CAPACITY]
+    present = set(joined.columns)
+    typed = [(F.coalesce(F.col(name), F.lit(0)) if name in present else F.lit(0)).cast("bigint").alias(name)
+             for _, name in TYPED_CAPACITY]
     wide = joined.select(
         *by,
         "project_id", "instance_id", F.col("name").alias("instance_name"), "status", "machine_type",

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from fleetscope.functions import HOURS_PER_MONTH, gib, is_unattached
 from fleetscope.operators import costs
 from fleetscope.plans.current import current, live
+from fleetscope.plans.sql_common import (
+    DISK_COLS, LATEST_CTES, SNAPSHOT_COLS, SNAPSHOT_RATE, TAIL, UNATTACHED, VM_COMPAT_CTES,
+    VM_DETAILS_SELECT, VM_WIDE_CTES, latest_sql, seg,
+)
 from fleetscope.sources import logs
 from fleetscope.sources.logs import DISKS, INSTANCES, SNAPSHOTS
 
@@ -169,8 +173,11 @@ def zone_capacity(spark: SparkSession, base: str) -> DataFrame:
                       .alias("monthly_cost"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    return [left[c].eqNullSafe(right[c]) for c in cols]
+def join_groups(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Left join on group columns where NULL matches NULL (a NULL zone is a group)."""
+    renamed = right.select(*[F.col(c).alias("_g_" + c) if c in cols else F.col(c) for c in right.columns])
+    on = [F.col(c).eqNullSafe(F.col("_g_" + c)) for c in cols]
+    return left.join(renamed, on, "left").drop(*["_g_" + c for c in cols])
 
 
 def fleet_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -195,8 +202,7 @@ def fleet_summary(spark: SparkSession, base: str) -> DataFrame:
                    .agg(F.count_distinct("snapshot_id").alias("total_snapshots")))
     out = per_vm
     for extra in (disk_totals, snap_totals):
-        out = out.join(extra, _null_safe_on(out, extra, ["project_id", "zone"]), "left").drop(
-            extra["project_id"]).drop(extra["zone"])
+        out = join_groups(out, extra, ["project_id", "zone"])
     return out.select("project_id", "zone", "total_instances",
                       F.coalesce("total_disks", F.lit(0)).cast("bigint").alias("total_disks"),
                       F.coalesce("total_snapshots", F.lit(0)).cast("bigint").alias("total_snapshots"),
@@ -238,8 +244,7 @@ def fleet_summary_compat(spark: SparkSession, base: str) -> DataFrame:
                    .groupBy("project_id", "zone").agg(F.count_distinct("snapshot_id").alias("total_snapshots")))
     out = per_group
     for extra in (disk_totals, snap_totals):
-        out = out.join(extra, _null_safe_on(out, extra, ["project_id", "zone"]), "left").drop(
-            extra["project_id"]).drop(extra["zone"])
+        out = join_groups(out, extra, ["project_id", "zone"])
     return out.select("project_id", "zone", "total_instances",
                       F.coalesce("total_disks", F.lit(0)).cast("bigint").alias("total_disks"),
                       F.coalesce("total_snapshots", F.lit(0)).cast("bigint").alias("total_snapshots"),
@@ -263,3 +268,99 @@ def approx_disk_size_quantiles(spark: SparkSession, base: str, accuracy: int = 1
     return (d.groupBy("project_id", "type").agg(F.count(F.lit(1)).alias("disks"), q.alias("_q"))
             .select("project_id", "type", "disks", F.col("_q")[0].cast("bigint").alias("p50"),
                     F.col("_q")[1].cast("bigint").alias("p90"), F.col("_q")[2].cast("bigint").alias("p99")))
+
+
+# Reference SQL (DuckDB, over the raw tables) stating what each job returns.
+VM_DETAILS_SQL = f"WITH {VM_WIDE_CTES}\nSELECT {VM_DETAILS_SELECT} FROM vwide"
+VM_DETAILS_COMPAT_SQL = f"WITH {VM_COMPAT_CTES}\nSELECT {VM_DETAILS_SELECT} FROM vwide"
+DISK_ROLLUP_SQL = f"WITH {VM_WIDE_CTES}\nSELECT {', '.join(costs.DISK_ROLLUP_COLUMNS)} FROM vwide"
+SNAPSHOT_ROLLUP_SQL = f"WITH {VM_WIDE_CTES}\nSELECT {', '.join(costs.SNAPSHOT_ROLLUP_COLUMNS)} FROM vwide"
+LABEL_AUDIT_SQL = f"WITH {VM_WIDE_CTES}\nSELECT {', '.join(costs.LABEL_AUDIT_COLUMNS)} FROM vwide"
+
+COST_BY_PROJECT_SQL = f"""WITH {VM_WIDE_CTES}
+SELECT project_id, zone, COUNT(*) AS vms, COUNT(*) FILTER (WHERE status = 'RUNNING') AS running_vms,
+  SUM(instance_cost_monthly) AS instance_cost, SUM(disk_cost_monthly) AS disk_cost,
+  SUM(snapshot_cost_monthly) AS snapshot_cost, SUM(total_monthly_cost) AS total_cost
+FROM vwide GROUP BY ALL"""
+
+COST_BY_LABEL_SQL = f"""WITH {VM_WIDE_CTES}
+SELECT instance_usage_label AS usage_label, instance_function_label AS function_label, COUNT(*) AS vms,
+  COUNT(*) FILTER (WHERE label_issue) AS issues, SUM(total_monthly_cost) AS total_cost
+FROM vwide GROUP BY ALL"""
+
+COST_BY_MACHINE_TYPE_SQL = f"""WITH {LATEST_CTES}
+SELECT i.machine_type, COUNT(*) AS vms, COUNT(*) FILTER (WHERE i.status = 'RUNNING') AS running_vms,
+  max(p.machine_type) IS NOT NULL AS priced, CAST(COUNT(*) * max(p.vcpu) AS BIGINT) AS vcpus,
+  CAST(COALESCE(COUNT(*) * max(p.price_per_hour_usd) * 730, 0) AS DOUBLE) AS instance_cost
+FROM li i LEFT JOIN instance_pricing p ON p.machine_type = i.machine_type GROUP BY i.machine_type"""
+
+UNPRICED_VMS_SQL = f"""WITH {LATEST_CTES}
+SELECT instance_id, project_id, name, zone, machine_type, status FROM li
+WHERE machine_type IS NULL OR machine_type NOT IN (SELECT machine_type FROM instance_pricing
+                                                   WHERE machine_type IS NOT NULL)"""
+
+TOP_COST_VMS_SQL = f"""WITH {VM_WIDE_CTES}
+SELECT project_id, CAST(rank AS INTEGER) AS rank, instance_id, instance_name, total_monthly_cost FROM (
+  SELECT *, row_number() OVER (PARTITION BY project_id ORDER BY total_monthly_cost DESC, instance_id) AS rank
+  FROM vwide) WHERE rank <= 5"""
+
+LABEL_HYGIENE_BY_PROJECT_SQL = f"""WITH {VM_WIDE_CTES}
+SELECT project_id, COUNT(*) AS vms,
+  COUNT(*) FILTER (WHERE instance_usage_label IS NULL OR regexp_matches(instance_usage_label, '^\\s*$')) AS missing_usage,
+  COUNT(*) FILTER (WHERE instance_function_label IS NULL OR regexp_matches(instance_function_label, '^\\s*$')) AS missing_function,
+  COUNT(*) FILTER (WHERE label_issue) AS label_issues,
+  COUNT(*) FILTER (WHERE label_issue) / COUNT(*) AS share_with_issue
+FROM vwide GROUP BY project_id"""
+
+BACKUP_AGE_SQL = f"""WITH {VM_WIDE_CTES},
+nb AS (SELECT instance_id, max(creation_timestamp) AS newest_backup FROM vs WHERE status = 'READY' GROUP BY 1),
+ao AS (SELECT max(ingested_at) AS as_of FROM snapshot_data_import)
+SELECT i.instance_id, i.project_id, i.name, nb.newest_backup,
+  (epoch_us(ao.as_of) - epoch_us(nb.newest_backup)) / 3.6e9 AS backup_age_hours, ao.as_of,
+  (nb.newest_backup IS NULL OR (epoch_us(ao.as_of) - epoch_us(nb.newest_backup)) / 3.6e9 > 24) AS stale
+FROM li i LEFT JOIN nb USING (instance_id) CROSS JOIN ao"""
+
+
+def _live_sql(table: str, key: str, cols: str) -> str:
+    return (f"SELECT n.* FROM ({latest_sql(table, key, cols)}) n JOIN (SELECT project_id, max(ingested_at) AS lp "
+            f"FROM {table} GROUP BY project_id) p ON p.project_id IS NOT DISTINCT FROM n.project_id "
+            f"WHERE n.ingested_at >= p.lp")
+
+
+STALE_SNAPSHOTS_SQL = f"""WITH lvd AS ({_live_sql('disk_data_import', 'disk_id', DISK_COLS)}),
+lvs AS (SELECT s.*, COALESCE({seg('source_disk', 'projects')}, project_id) AS sp,
+  {seg('source_disk', 'zones')} AS sz, {seg('source_disk', 'disks')} AS sd
+  FROM ({_live_sql('snapshot_data_import', 'snapshot_id', SNAPSHOT_COLS)}) s)
+SELECT snapshot_id, project_id, name, source_disk, creation_timestamp,
+  storage_bytes / 1073741824.0 AS storage_gib,
+  CAST(COALESCE(storage_bytes / 1073741824.0 * {SNAPSHOT_RATE}, 0) AS DOUBLE) AS monthly_cost
+FROM lvs s WHERE NOT EXISTS (SELECT 1 FROM lvd d WHERE d.project_id = s.sp AND d.name = s.sd
+                             AND (s.sz IS NULL OR d.zone = s.sz))"""
+
+ZONE_CAPACITY_SQL = f"""WITH lvd AS ({_live_sql('disk_data_import', 'disk_id', DISK_COLS)})
+SELECT project_id, zone, type, COUNT(*) AS disks, COUNT(*) FILTER (WHERE {UNATTACHED}) AS unattached,
+  CAST(COALESCE(SUM(size_gb), 0) AS BIGINT) AS total_gb,
+  CAST(COALESCE(SUM(size_gb) FILTER (WHERE {UNATTACHED}), 0) AS BIGINT) AS unattached_gb,
+  CAST(COALESCE(COALESCE(SUM(size_gb), 0) * max(p.price_per_gib_month), 0) AS DOUBLE) AS monthly_cost
+FROM lvd d LEFT JOIN disk_pricing p ON p.disk_type = d.type GROUP BY ALL"""
+
+FLEET_SUMMARY_SQL = f"""WITH {VM_WIDE_CTES},
+gi AS (SELECT project_id, zone, COUNT(DISTINCT instance_id) AS total_instances,
+  AVG(attached_disk_count) AS avg_disks_per_instance FROM vwide GROUP BY ALL),
+gd AS (SELECT project_id, zone, COUNT(DISTINCT disk_id) AS n FROM vd GROUP BY ALL),
+gs AS (SELECT v.project_id, v.zone, COUNT(DISTINCT s.snapshot_id) AS n FROM vs s JOIN li v USING (instance_id)
+  GROUP BY ALL)
+SELECT gi.project_id, gi.zone, gi.total_instances, COALESCE(gd.n, 0) AS total_disks,
+  COALESCE(gs.n, 0) AS total_snapshots, gi.avg_disks_per_instance
+FROM gi LEFT JOIN gd ON gd.project_id IS NOT DISTINCT FROM gi.project_id AND gd.zone IS NOT DISTINCT FROM gi.zone
+LEFT JOIN gs ON gs.project_id IS NOT DISTINCT FROM gi.project_id AND gs.zone IS NOT DISTINCT FROM gi.zone"""
+
+FLEET_SUMMARY_COMPAT_SQL = f"""WITH {LATEST_CTES},
+c AS (SELECT attached_instance, COUNT(*) AS n FROM ld GROUP BY 1)
+SELECT i.project_id, i.zone, COUNT(DISTINCT i.instance_id) AS total_instances,
+  COUNT(DISTINCT d.disk_id) AS total_disks, COUNT(DISTINCT s.snapshot_id) AS total_snapshots,
+  AVG(COALESCE(c.n, 0)) AS avg_disks_per_instance
+FROM li i LEFT JOIN ld d ON d.attached_instance = i.name
+LEFT JOIN ls s ON {TAIL} = d.name
+LEFT JOIN c ON c.attached_instance = i.name
+GROUP BY ALL"""

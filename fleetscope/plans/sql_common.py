@@ -46,3 +46,97 @@ LINK_CTES = (
     "s.creation_timestamp, s.usage_label, s.function_label FROM vd v JOIN sk s ON s.sp = v.project_id "
     "AND s.sd = v.name AND (s.sz IS NULL OR s.sz = v.zone))"
 )
+
+SNAPSHOT_RATE = "(SELECT max(price_per_gib_month) FROM snapshot_pricing WHERE resource_type = 'snapshot')"
+
+
+def _verdict(child: str, label: str) -> str:
+    return (f"CASE WHEN i.{label} IS NOT NULL AND EXISTS (SELECT 1 FROM {child} c WHERE "
+            f"c.instance_id = i.instance_id AND c.{label} IS NOT NULL AND c.{label} <> i.{label}) "
+            f"THEN 'mismatch' ELSE 'match' END")
+
+
+# One wide row per current VM with every rollup column (default links).
+VM_WIDE_CTES = LATEST_CTES + ",\n" + LINK_CTES + f""",
+dagg AS (SELECT i.instance_id,
+  string_agg(DISTINCT d.type, ',' ORDER BY d.type) AS disk_types,
+  COUNT(DISTINCT d.type) AS count_disk_types,
+  string_agg(DISTINCT d.name, ',' ORDER BY d.name) AS attached_disk_names,
+  COUNT(DISTINCT d.disk_id) AS attached_disk_count,
+  CAST(SUM(d.size_gb) AS BIGINT) AS total_disk_size_gib,
+  CAST(COALESCE(SUM(CASE WHEN d.type = 'pd-standard' THEN d.size_gb END), 0) AS BIGINT) AS standard_disk_size_gb,
+  CAST(COALESCE(SUM(CASE WHEN d.type = 'pd-balanced' THEN d.size_gb END), 0) AS BIGINT) AS balanced_disk_size_gb,
+  CAST(COALESCE(SUM(CASE WHEN d.type = 'pd-ssd' THEN d.size_gb END), 0) AS BIGINT) AS ssd_disk_size_gb,
+  CAST(COALESCE(SUM(CASE WHEN d.type = 'local-ssd' THEN d.size_gb END), 0) AS BIGINT) AS local_disk_size_gb,
+  CAST(COALESCE(SUM(d.size_gb * p.price_per_gib_month), 0) AS DOUBLE) AS disk_cost_monthly
+  FROM li i LEFT JOIN vd d ON d.instance_id = i.instance_id LEFT JOIN disk_pricing p ON p.disk_type = d.type
+  GROUP BY i.instance_id),
+sagg AS (SELECT i.instance_id,
+  string_agg(DISTINCT s.name, ',' ORDER BY s.name) AS snapshot_names,
+  COUNT(DISTINCT s.snapshot_id) AS snapshot_count,
+  SUM(s.storage_bytes) / 1073741824.0 AS snapshots_size_gib
+  FROM li i LEFT JOIN vs s ON s.instance_id = i.instance_id GROUP BY i.instance_id),
+vw AS (SELECT i.project_id, i.instance_id, i.name AS instance_name, i.status, i.machine_type, i.zone,
+  i.usage_label AS instance_usage_label, i.function_label AS instance_function_label,
+  i.ingested_at AS last_data_update, i.creation_timestamp,
+  da.disk_types, da.count_disk_types, da.attached_disk_names, da.attached_disk_count, da.total_disk_size_gib,
+  da.standard_disk_size_gb, da.balanced_disk_size_gb, da.ssd_disk_size_gb, da.local_disk_size_gb,
+  da.disk_cost_monthly, sa.snapshot_names, sa.snapshot_count, sa.snapshots_size_gib,
+  CAST(COALESCE(sa.snapshots_size_gib * {SNAPSHOT_RATE}, 0) AS DOUBLE) AS snapshot_cost_monthly,
+  CAST(COALESCE(ip.price_per_hour_usd * 730, 0) AS DOUBLE) AS instance_cost_monthly,
+  ip.vcpu,
+  {_verdict('vd', 'usage_label')} AS disk_usage_label_match,
+  {_verdict('vd', 'function_label')} AS disk_function_label_match,
+  {_verdict('vs', 'usage_label')} AS snapshot_usage_label_match,
+  {_verdict('vs', 'function_label')} AS snapshot_function_label_match
+  FROM li i JOIN dagg da USING (instance_id) JOIN sagg sa USING (instance_id)
+  LEFT JOIN instance_pricing ip ON ip.machine_type = i.machine_type),
+vwide AS (SELECT *, instance_cost_monthly + disk_cost_monthly + snapshot_cost_monthly AS total_monthly_cost,
+  (disk_usage_label_match = 'mismatch' OR disk_function_label_match = 'mismatch'
+   OR snapshot_usage_label_match = 'mismatch' OR snapshot_function_label_match = 'mismatch') AS label_issue,
+  attached_disk_count = 0 AS has_no_disks, snapshot_count = 0 AS has_no_snapshots FROM vw)"""
+
+VM_DETAILS_SELECT = (
+    "project_id, instance_id, instance_name, status, machine_type, zone, instance_usage_label, "
+    "instance_function_label, attached_disk_count, total_disk_size_gib, snapshot_count, snapshots_size_gib, "
+    "instance_cost_monthly, disk_cost_monthly, snapshot_cost_monthly, total_monthly_cost, label_issue, "
+    "has_no_disks, has_no_snapshots, last_data_update")
+
+TAIL = "NULLIF(regexp_extract(s.source_disk, '[^/]*$', 0), '')"
+
+# The costed row with name-only links and sums over distinct values.
+VM_COMPAT_CTES = LATEST_CTES + f""",
+j AS (SELECT i.*, d.disk_id, d.name AS d_name, d.type AS d_type, d.size_gb AS d_size,
+  d.usage_label AS d_usage, d.function_label AS d_function, dp.price_per_gib_month AS d_rate,
+  s.snapshot_id, s.name AS s_name, s.storage_bytes AS s_bytes, s.usage_label AS s_usage,
+  s.function_label AS s_function
+  FROM li i LEFT JOIN ld d ON d.attached_instance = i.name
+  LEFT JOIN ls s ON {TAIL} = d.name
+  LEFT JOIN disk_pricing dp ON dp.disk_type = d.type),
+g AS (SELECT project_id, instance_id, name, status, machine_type, zone, usage_label, function_label,
+  ingested_at, creation_timestamp, last_start_timestamp, last_stop_timestamp,
+  string_agg(DISTINCT d_type, ',' ORDER BY d_type) AS disk_types,
+  string_agg(DISTINCT d_name, ',' ORDER BY d_name) AS attached_disk_names,
+  COUNT(DISTINCT d_name) AS attached_disk_count,
+  CAST(SUM(DISTINCT d_size) AS BIGINT) AS total_disk_size_gib,
+  CAST(COALESCE(SUM(DISTINCT d_size * d_rate), 0) AS DOUBLE) AS disk_cost_monthly,
+  string_agg(DISTINCT s_name, ',' ORDER BY s_name) AS snapshot_names,
+  COUNT(DISTINCT s_name) AS snapshot_count,
+  SUM(DISTINCT s_bytes) / 1073741824.0 AS snapshots_size_gib,
+  COUNT(*) FILTER (WHERE d_usage IS NOT NULL AND d_usage <> usage_label) AS du,
+  COUNT(*) FILTER (WHERE d_function IS NOT NULL AND d_function <> function_label) AS df,
+  COUNT(*) FILTER (WHERE s_usage IS NOT NULL AND s_usage <> usage_label) AS su,
+  COUNT(*) FILTER (WHERE s_function IS NOT NULL AND s_function <> function_label) AS sf
+  FROM j GROUP BY ALL),
+vwide AS (SELECT project_id, instance_id, name AS instance_name, status, g.machine_type, zone,
+  usage_label AS instance_usage_label, function_label AS instance_function_label,
+  attached_disk_count, total_disk_size_gib, snapshot_count, snapshots_size_gib,
+  CAST(COALESCE(ip.price_per_hour_usd * 730, 0) AS DOUBLE) AS instance_cost_monthly,
+  disk_cost_monthly,
+  CAST(COALESCE(snapshots_size_gib * {SNAPSHOT_RATE}, 0) AS DOUBLE) AS snapshot_cost_monthly,
+  CAST(COALESCE(ip.price_per_hour_usd * 730, 0) AS DOUBLE) + disk_cost_monthly
+    + CAST(COALESCE(snapshots_size_gib * {SNAPSHOT_RATE}, 0) AS DOUBLE) AS total_monthly_cost,
+  (du > 0 OR df > 0 OR su > 0 OR sf > 0) AS label_issue,
+  attached_disk_count = 0 AS has_no_disks, snapshot_count = 0 AS has_no_snapshots,
+  ingested_at AS last_data_update
+  FROM g LEFT JOIN instance_pricing ip ON ip.machine_type = g.machine_type)"""
