@@ -56,7 +56,7 @@ def whole_number(c: str | Column, max_value: int | None = None) -> Column:
     ok = col.isNotNull() & col.rlike(r"^[0-9]+$")
     if max_value is not None:
         as_dec = col.try_cast("decimal(38,0)")
-        ok = ok & (as_dec <= F.lit(max_value).cast("decimal(38,0)"))
+        ok = ok & (as_dec <= F.lit(str(max_value)).cast("decimal(38,0)"))
     return ok
 
 
