@@ -39,7 +39,12 @@ def scd2_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Every change of a VM's status between consecutive observed polls."""
-    ch = state.changes(logs.read_instances(spark, base), "instance_id", F.col("status"))
+    return status_transitions_from(logs.read_instances(spark, base))
+
+
+def status_transitions_from(log: DataFrame) -> DataFrame:
+    """Status transitions of an instance log (any rows, repeated or late)."""
+    ch = state.changes(log, "instance_id", F.col("status"))
     return ch.select("instance_id", "project_id", F.col("ingested_at").alias("changed_at"),
                      F.col("_prev_time").alias("previous_seen"), F.col("_prev_value").alias("from_status"),
                      F.col("_value").alias("to_status"))
@@ -107,17 +112,26 @@ def vm_running_hours_cost(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- replays
 
-def replay_wide(spark: SparkSession, base: str, grid: DataFrame, compat: bool = False) -> DataFrame:
+def replay_wide_of(instance_log: DataFrame, disk_log: DataFrame, snapshot_log: DataFrame,
+                   instance_pricing: DataFrame, disk_pricing: DataFrame, snapshot_pricing: DataFrame,
+                   grid: DataFrame, compat: bool = False) -> DataFrame:
     """Every VM's wide costed row at every run of ``grid`` (column ``run_idx``)."""
     n_runs = grid.count()
-    inst = replay.state_by_run(logs.read_instances(spark, base), "instance_id", grid, n_runs)
-    dsk = replay.state_by_run(logs.read_disks(spark, base), "disk_id", grid, n_runs)
-    snp = replay.state_by_run(logs.read_snapshots(spark, base), "snapshot_id", grid, n_runs)
-    return costs.vm_wide(inst, dsk, snp, logs.read_instance_pricing(spark, base),
-                         logs.read_disk_pricing(spark, base), logs.read_snapshot_pricing(spark, base),
+    inst = replay.state_by_run(instance_log, "instance_id", grid, n_runs)
+    dsk = replay.state_by_run(disk_log, "disk_id", grid, n_runs)
+    snp = replay.state_by_run(snapshot_log, "snapshot_id", grid, n_runs)
+    return costs.vm_wide(inst, dsk, snp, instance_pricing, disk_pricing, snapshot_pricing,
                          by=["run_idx"], compat=compat)
 
 
+def replay_wide(spark: SparkSession, base: str, grid: DataFrame, compat: bool = False) -> DataFrame:
+    """Every VM's wide costed row at every run of ``grid``, from the tables in ``base``."""
+    return replay_wide_of(logs.read_instances(spark, base), logs.read_disks(spark, base),
+                          logs.read_snapshots(spark, base), logs.read_instance_pricing(spark, base),
+                          logs.read_disk_pricing(spark, base), logs.read_snapshot_pricing(spark, base),
+                          grid, compat)
+
+
 def snapshot_runs(spark: SparkSession, base: str) -> DataFrame:
     """Runs of the refresh: the distinct ingest times of the snapshot log."""
     return replay.runs_from_log(logs.read_snapshots(spark, base))
@@ -152,9 +166,18 @@ def change_versions(wide_by_run: DataFrame) -> DataFrame:
 
 def vm_change_log(spark: SparkSession, base: str) -> DataFrame:
     """Every costed VM state, one row each time a VM's costed row changes, over all runs."""
-    grid = snapshot_runs(spark, base)
-    versions = change_versions(replay_wide(spark, base, grid))
-    return replay.attach_run_time(versions, grid, "recorded_at").select(
+    return vm_change_log_of(logs.read_instances(spark, base), logs.read_disks(spark, base),
+                            logs.read_snapshots(spark, base), logs.read_instance_pricing(spark, base),
+                            logs.read_disk_pricing(spark, base), logs.read_snapshot_pricing(spark, base))
+
+
+def vm_change_log_of(instance_log: DataFrame, disk_log: DataFrame, snapshot_log: DataFrame,
+                     instance_pricing: DataFrame, disk_pricing: DataFrame, snapshot_pricing: DataFrame) -> DataFrame:
+    """The change log replayed over every run (distinct snapshot-log ingest times)."""
+    grid = replay.runs_from_log(snapshot_log)
+    wide = replay_wide_of(instance_log, disk_log, snapshot_log, instance_pricing, disk_pricing,
+                          snapshot_pricing, grid)
+    return replay.attach_run_time(change_versions(wide), grid, "recorded_at").select(
         "recorded_at", *costs.VM_DETAILS_COLUMNS)
 
 
@@ -215,9 +238,14 @@ def cost_summary_compat(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _orphans(spark: SparkSession, base: str, compat: bool) -> DataFrame:
-    grid = snapshot_runs(spark, base)
+    return orphan_log_of(logs.read_disks(spark, base), logs.read_snapshots(spark, base), compat)
+
+
+def orphan_log_of(disk_log: DataFrame, snapshot_log: DataFrame, compat: bool = False) -> DataFrame:
+    """The daily orphan log replayed over every run (distinct snapshot-log ingest times)."""
+    grid = replay.runs_from_log(snapshot_log)
     n_runs = grid.count()
-    disks = replay.state_by_run(logs.read_disks(spark, base), "disk_id", grid, n_runs)
+    disks = replay.state_by_run(disk_log, "disk_id", grid, n_runs)
     unattached = F.col("attached_instance").isNull() if compat else is_unattached("attached_instance")
     found = replay.attach_run_time(disks.filter(unattached), grid, "insert_timestamp")
     first = F.min(F.struct("insert_timestamp", "project_id", "name", "zone"))

@@ -131,3 +131,21 @@ SELECT instance_id, instance_name FROM vwide WHERE project_id IS NULL"""
 CHECK_NON_NEGATIVE_SQL = f"""WITH {costing.VM_WIDE_CTES}
 """ + " UNION ALL ".join(f"SELECT instance_id, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM vwide "
                          f"WHERE {c} < 0" for c in COST_COLUMNS)
+
+CHECK_UNIQUE_SQL = f"""WITH cs AS ({history.COST_SUMMARY_SQL})
+SELECT 'cost_summary' AS target, CAST(instance_id AS VARCHAR) AS key_value, COUNT(*) AS occurrences
+  FROM cs GROUP BY 2 HAVING COUNT(*) > 1
+UNION ALL SELECT 'instance_pricing', machine_type, COUNT(*) FROM instance_pricing GROUP BY 2 HAVING COUNT(*) > 1
+UNION ALL SELECT 'disk_pricing', disk_type, COUNT(*) FROM disk_pricing GROUP BY 2 HAVING COUNT(*) > 1
+UNION ALL SELECT 'snapshot_pricing', resource_type, COUNT(*) FROM snapshot_pricing GROUP BY 2 HAVING COUNT(*) > 1"""
+
+_REPORT_PARTS = [
+    ("check_not_null", CHECK_NOT_NULL_SQL, True), ("check_unique", CHECK_UNIQUE_SQL, True),
+    ("check_predicate", CHECK_PREDICATE_SQL, True), ("check_non_negative", CHECK_NON_NEGATIVE_SQL, True),
+    ("log_key_conflicts", LOG_KEY_CONFLICTS_SQL, False), ("log_duplicate_rows", LOG_DUPLICATE_ROWS_SQL, False),
+    ("timestamp_anomalies", TIMESTAMP_ANOMALIES_SQL, False), ("dangling_owners", current.DANGLING_OWNERS_SQL, False),
+]
+
+QUALITY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS \"check\", COUNT(*) AS violations, COUNT(*) = 0 AS passed, {str(b).upper()} AS blocking "
+    f"FROM ({sql})" for name, sql, b in _REPORT_PARTS)

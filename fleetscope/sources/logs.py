@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetscope import schemas
+from fleetscope.session import apply_required_conf
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,13 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def _reader(spark: SparkSession):
+    # Day boundaries and hour buckets are UTC; fix the session zone before
+    # any time expression of a job is analysed.
+    apply_required_conf(spark)
+    return spark.read
+
+
 def conform(df: DataFrame, schema: T.StructType, keep_id_type: str | None = None) -> DataFrame:
     """Select the declared columns in declared order.
 
@@ -55,7 +63,7 @@ def conform(df: DataFrame, schema: T.StructType, keep_id_type: str | None = None
 
 def read_log(spark: SparkSession, base: str, log: LogKind) -> DataFrame:
     """The whole of one observation log, with its declared columns."""
-    raw = spark.read.parquet(table_path(base, log.table))
+    raw = _reader(spark).parquet(table_path(base, log.table))
     return conform(raw, log.schema, keep_id_type=log.id_col)
 
 
@@ -72,15 +80,15 @@ def read_snapshots(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_instance_pricing(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.schema(schemas.INSTANCE_PRICING).parquet(table_path(base, "instance_pricing"))
+    return _reader(spark).schema(schemas.INSTANCE_PRICING).parquet(table_path(base, "instance_pricing"))
 
 
 def read_disk_pricing(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.schema(schemas.DISK_PRICING).parquet(table_path(base, "disk_pricing"))
+    return _reader(spark).schema(schemas.DISK_PRICING).parquet(table_path(base, "disk_pricing"))
 
 
 def read_snapshot_pricing(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.schema(schemas.SNAPSHOT_PRICING).parquet(table_path(base, "snapshot_pricing"))
+    return _reader(spark).schema(schemas.SNAPSHOT_PRICING).parquet(table_path(base, "snapshot_pricing"))
 
 
 def read_prices_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -90,8 +98,8 @@ def read_prices_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """
     schema = {"machine": schemas.INSTANCE_PRICING, "disk": schemas.DISK_PRICING,
               "snapshot": schemas.SNAPSHOT_PRICING}[kind]
-    return spark.read.csv(path, schema=schema, header=True, mode="FAILFAST")
+    return _reader(spark).csv(path, schema=schema, header=True, mode="FAILFAST")
 
 
 def read_landed_pages(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.schema(schemas.LANDED_PAGES).parquet(table_path(base, "landed_pages"))
+    return _reader(spark).schema(schemas.LANDED_PAGES).parquet(table_path(base, "landed_pages"))
