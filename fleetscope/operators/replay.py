@@ -8,7 +8,8 @@ computed with the run index as an extra grouping and join key. The whole
 replay is therefore one Spark plan.
 
 Sizes: the grid has one row per run (bounded by the number of polls, not by
-the fleet), so it is broadcast after a size check. The laid-out state has one
+the fleet); it is broadcast when the optimizer's size estimate allows, and
+adaptive execution decides otherwise. The laid-out state has one
 row per resource and run after its first sighting, which is the size of the
 log itself when every resource is listed by every poll.
 """
@@ -21,18 +22,19 @@ from pyspark.sql import functions as F
 from fleetscope.operators import state
 from fleetscope.operators.sizing import broadcast_if_small
 
-# A run grid larger than this is not broadcast (one row per poll is expected).
-MAX_GRID_ROWS = 1_000_000
+# Grids and time maps estimated above this are joined without a broadcast hint.
+MAX_GRID_BYTES = 64 * 1024 * 1024
 
 
 def run_grid(run_times: DataFrame) -> DataFrame:
-    """Index distinct run times 0..n-1 in time order: columns ``run``, ``run_idx``.
+    """Index distinct run times 0..n-1 in time order: ``run``, ``run_idx``, ``n_runs``.
 
     The input holds one row per poll, so the single ordered window here sorts a
     bounded, tiny frame.
     """
     runs = run_times.select(F.col(run_times.columns[0]).alias("run")).filter(F.col("run").isNotNull()).distinct()
-    return runs.select("run", (F.row_number().over(Window.orderBy("run")) - 1).alias("run_idx"))
+    return runs.select("run", (F.row_number().over(Window.orderBy("run")) - 1).alias("run_idx"),
+                       F.count(F.lit(1)).over(Window.partitionBy()).alias("n_runs"))
 
 
 def runs_from_log(log: DataFrame, time_col: str = "ingested_at") -> DataFrame:
@@ -48,35 +50,38 @@ def day_end_runs(log: DataFrame, time_col: str = "ingested_at") -> DataFrame:
 
 def _first_run_at_or_after(times: DataFrame, grid: DataFrame) -> DataFrame:
     """Map each distinct time to the index of the first run at or after it."""
-    marks = (times.select(F.col("ingested_at").alias("_t"), F.lit(None).cast("int").alias("_idx"))
-             .unionByName(grid.select(F.col("run").alias("_t"), F.col("run_idx").cast("int").alias("_idx"))))
+    marks = (times.select(F.col("ingested_at").alias("_t"), F.lit(None).cast("int").alias("_idx"),
+                          F.lit(None).cast("bigint").alias("_n"))
+             .unionByName(grid.select(F.col("run").alias("_t"), F.col("run_idx").cast("int").alias("_idx"),
+                                      F.col("n_runs").alias("_n"))))
     w = Window.orderBy(F.col("_t"), F.col("_idx").isNotNull()).rowsBetween(Window.currentRow,
                                                                             Window.unboundedFollowing)
-    mapped = marks.select("_t", "_idx", F.min("_idx").over(w).alias("run_idx"))
+    mapped = marks.select("_t", "_idx", F.min("_idx").over(w).alias("run_idx"),
+                          F.max("_n").over(Window.partitionBy()).alias("n_runs"))
     return (mapped.filter(F.col("_idx").isNull() & F.col("run_idx").isNotNull())
-            .select(F.col("_t").alias("ingested_at"), "run_idx").distinct())
+            .select(F.col("_t").alias("ingested_at"), "run_idx", "n_runs").distinct())
 
 
-def state_by_run(log: DataFrame, key: str, grid: DataFrame, n_runs: int) -> DataFrame:
+def state_by_run(log: DataFrame, key: str, grid: DataFrame) -> DataFrame:
     """The row in effect for each resource at each run after its first sighting.
 
     Output: the log's columns plus ``run_idx``; one row per (key, run_idx).
     """
     polls = state.per_poll(log, key)
     times = polls.select("ingested_at").distinct()
-    mapping = broadcast_if_small(_first_run_at_or_after(times, grid), MAX_GRID_ROWS)
+    mapping = broadcast_if_small(_first_run_at_or_after(times, grid), MAX_GRID_BYTES)
     bucketed = polls.join(mapping, "ingested_at", "inner")
     cols = log.columns
     ranked = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(["ingested_at", *cols])])
-    best = bucketed.groupBy(key, "run_idx").agg(F.max(ranked).alias("_b"))
-    best = best.select("run_idx", *[F.col(f"_b._k{i + 1}").alias(c) for i, c in enumerate(cols)])
+    best = bucketed.groupBy(key, "run_idx").agg(F.max(ranked).alias("_b"), F.max("n_runs").alias("_n"))
+    best = best.select("run_idx", "_n", *[F.col(f"_b._k{i + 1}").alias(c) for i, c in enumerate(cols)])
     w = Window.partitionBy(key).orderBy("run_idx")
-    spans = best.withColumn("_end", F.coalesce(F.lead("run_idx").over(w) - 1, F.lit(n_runs - 1)))
+    spans = best.withColumn("_end", F.coalesce(F.lead("run_idx").over(w) - 1, F.col("_n") - 1)).drop("_n")
     return (spans.withColumn("run_idx", F.explode(F.sequence("run_idx", "_end")))
             .drop("_end"))
 
 
 def attach_run_time(df: DataFrame, grid: DataFrame, name: str = "run") -> DataFrame:
     """Add the run timestamp for ``run_idx`` (grid is broadcast after a size check)."""
-    g = broadcast_if_small(grid.select("run_idx", F.col("run").alias(name)), MAX_GRID_ROWS)
+    g = broadcast_if_small(grid.select("run_idx", F.col("run").alias(name)), MAX_GRID_BYTES)
     return df.join(g, "run_idx", "inner")

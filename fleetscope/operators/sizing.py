@@ -1,8 +1,13 @@
 """Size-checked broadcasting.
 
-A side is broadcast only after its row count is measured and found under a
-bound; otherwise the plan keeps a shuffle join. Used for the price tables
-(fixed size) and run grids (one row per poll).
+A side is broadcast only when the optimizer's size estimate for it is below
+a bound. For a table scan the estimate is the size of the files; for filters
+and aggregates over it Spark's estimate is an upper bound, so the check never
+broadcasts something larger than the bound. Sides whose estimate is too large
+keep a shuffle join, and adaptive execution may still turn that into a
+broadcast once the real size of the shuffled side is known.
+
+Taking the estimate runs no Spark job.
 """
 
 from __future__ import annotations
@@ -10,10 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ROWS = 100_000
+# Broadcast sides up to 64 MiB; price tables are a few KiB.
+DEFAULT_MAX_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
+    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(stats.sizeInBytes()))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_MAX_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df``."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

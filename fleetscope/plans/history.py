@@ -116,10 +116,9 @@ def replay_wide_of(instance_log: DataFrame, disk_log: DataFrame, snapshot_log: D
                    instance_pricing: DataFrame, disk_pricing: DataFrame, snapshot_pricing: DataFrame,
                    grid: DataFrame, compat: bool = False) -> DataFrame:
     """Every VM's wide costed row at every run of ``grid`` (column ``run_idx``)."""
-    n_runs = grid.count()
-    inst = replay.state_by_run(instance_log, "instance_id", grid, n_runs)
-    dsk = replay.state_by_run(disk_log, "disk_id", grid, n_runs)
-    snp = replay.state_by_run(snapshot_log, "snapshot_id", grid, n_runs)
+    inst = replay.state_by_run(instance_log, "instance_id", grid)
+    dsk = replay.state_by_run(disk_log, "disk_id", grid)
+    snp = replay.state_by_run(snapshot_log, "snapshot_id", grid)
     return costs.vm_wide(inst, dsk, snp, instance_pricing, disk_pricing, snapshot_pricing,
                          by=["run_idx"], compat=compat)
 
@@ -244,8 +243,7 @@ def _orphans(spark: SparkSession, base: str, compat: bool) -> DataFrame:
 def orphan_log_of(disk_log: DataFrame, snapshot_log: DataFrame, compat: bool = False) -> DataFrame:
     """The daily orphan log replayed over every run (distinct snapshot-log ingest times)."""
     grid = replay.runs_from_log(snapshot_log)
-    n_runs = grid.count()
-    disks = replay.state_by_run(disk_log, "disk_id", grid, n_runs)
+    disks = replay.state_by_run(disk_log, "disk_id", grid)
     unattached = F.col("attached_instance").isNull() if compat else is_unattached("attached_instance")
     found = replay.attach_run_time(disks.filter(unattached), grid, "insert_timestamp")
     first = F.min(F.struct("insert_timestamp", "project_id", "name", "zone"))
