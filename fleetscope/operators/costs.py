@@ -63,12 +63,14 @@ def disk_rates(disk_pricing: DataFrame) -> DataFrame:
         F.col("disk_type").alias("type"), F.col("price_per_gib_month").alias("_rate")))
 
 
-def snapshot_rate(snapshot_pricing: DataFrame) -> DataFrame:
-    """The per-GiB-month snapshot rate, keyed by the constant '_rate_key'."""
-    return broadcast_if_small(snapshot_pricing
-                              .filter(F.col("resource_type") == "snapshot")
-                              .select(F.lit("snapshot").alias("_rate_key"),
-                                      F.col("price_per_gib_month").alias("_snap_rate")))
+def snapshot_rate(snapshot_pricing: DataFrame) -> Column:
+    """The per-GiB-month snapshot rate as a scalar subquery (NULL if there is none).
+
+    The rate table holds one row per resource type; duplicates are reported
+    by the uniqueness check, not silently multiplied into VM rows.
+    """
+    return (snapshot_pricing.filter(F.col("resource_type") == "snapshot")
+            .agg(F.max("price_per_gib_month")).scalar())
 
 
 def sorted_list(values: Column) -> Column:
@@ -175,8 +177,7 @@ def vm_wide(instances: DataFrame, disks: DataFrame, snapshots: DataFrame,
     joined = (vms.join(dagg, on=key, how="left")
               .join(sagg, on=key, how="left")
               .join(machine_prices(instance_pricing), "machine_type", "left")
-              .withColumn("_rate_key", F.lit("snapshot"))
-              .join(snapshot_rate(snapshot_pricing), "_rate_key", "left"))
+              .withColumn("_snap_rate", snapshot_rate(snapshot_pricing)))
     snap_gib = gib("_snap_bytes")
     d_u = verdict(F.col("usage_label"), F.col("_d_u_min"), F.col("_d_u_max"))
     d_f = verdict(F.col("function_label"), F.col("_d_f_min"), F.col("_d_f_max"))

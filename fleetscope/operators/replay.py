@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.operators import state
 from fleetscope.operators.sizing import broadcast_if_small
 
 # Grids and time maps estimated above this are joined without a broadcast hint.
@@ -37,15 +36,22 @@ def run_grid(run_times: DataFrame) -> DataFrame:
                        F.count(F.lit(1)).over(Window.partitionBy()).alias("n_runs"))
 
 
+def materialize(small: DataFrame) -> DataFrame:
+    """Cache a small derived frame (one row per poll) so that the plans using it
+    several times compute it once. Its lineage is a short aggregate over one
+    column of a log, so a lost cached block is cheap to recompute."""
+    return small.cache()
+
+
 def runs_from_log(log: DataFrame, time_col: str = "ingested_at") -> DataFrame:
     """Every distinct ``ingested_at`` of a log is a run."""
-    return run_grid(log.select(time_col))
+    return materialize(run_grid(log.select(time_col)))
 
 
 def day_end_runs(log: DataFrame, time_col: str = "ingested_at") -> DataFrame:
     """The last ``ingested_at`` of each UTC day of a log, as a run grid."""
     ends = log.groupBy(F.to_date(time_col).alias("_day")).agg(F.max(time_col).alias("run"))
-    return run_grid(ends.select("run"))
+    return materialize(run_grid(ends.select("run")))
 
 
 def _first_run_at_or_after(times: DataFrame, grid: DataFrame) -> DataFrame:
@@ -65,12 +71,15 @@ def _first_run_at_or_after(times: DataFrame, grid: DataFrame) -> DataFrame:
 def state_by_run(log: DataFrame, key: str, grid: DataFrame) -> DataFrame:
     """The row in effect for each resource at each run after its first sighting.
 
-    Output: the log's columns plus ``run_idx``; one row per (key, run_idx).
+    Each row is mapped to the first run at or after its poll (a broadcast
+    join with a per-poll map); within a (resource, run) bucket the newest row
+    wins by the usual tie rule, which also removes repeated rows. Each bucket
+    then holds until the resource's next bucket. Output: the log's columns
+    plus ``run_idx``; one row per (key, run_idx).
     """
-    polls = state.per_poll(log, key)
-    times = polls.select("ingested_at").distinct()
-    mapping = broadcast_if_small(_first_run_at_or_after(times, grid), MAX_GRID_BYTES)
-    bucketed = polls.join(mapping, "ingested_at", "inner")
+    times = log.select("ingested_at").distinct()
+    mapping = broadcast_if_small(materialize(_first_run_at_or_after(times, grid)), MAX_GRID_BYTES)
+    bucketed = log.join(mapping, "ingested_at", "inner")
     cols = log.columns
     ranked = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(["ingested_at", *cols])])
     best = bucketed.groupBy(key, "run_idx").agg(F.max(ranked).alias("_b"), F.max("n_runs").alias("_n"))

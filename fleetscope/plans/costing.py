@@ -125,9 +125,8 @@ def backup_age(spark: SparkSession, base: str, max_age_hours: float = 24.0) -> D
     snaps = snapshots_by_owner(current(spark, base, DISKS), current(spark, base, SNAPSHOTS))
     newest = (snaps.filter(F.col("status") == "READY").groupBy(*OWNER_KEY)
               .agg(F.max("creation_timestamp").alias("newest_backup")))
-    as_of = (logs.read_snapshots(spark, base).agg(F.max("ingested_at").alias("as_of")))
-    # as_of is a one-row global aggregate, so attaching it cannot fan out.
-    j = vms.join(newest, OWNER_KEY, "left").join(F.broadcast(as_of), how="left")
+    as_of = logs.read_snapshots(spark, base).agg(F.max("ingested_at")).scalar()
+    j = vms.join(newest, OWNER_KEY, "left").withColumn("as_of", as_of)
     age = (F.unix_micros("as_of") - F.unix_micros("newest_backup")) / F.lit(3.6e9)
     return j.select(
         "instance_id", "project_id", "name", "newest_backup", age.alias("backup_age_hours"), "as_of",
@@ -150,8 +149,7 @@ def stale_snapshots(spark: SparkSession, base: str) -> DataFrame:
     keep_u = unzoned.join(disks, (F.col("_src_project") == F.col("_d_project"))
                           & (F.col("_src_disk") == F.col("_d_name")), "left_anti")
     orphaned = keep_z.unionByName(keep_u)
-    rate = costs.snapshot_rate(logs.read_snapshot_pricing(spark, base))
-    j = orphaned.withColumn("_rate_key", F.lit("snapshot")).join(rate, "_rate_key", "left")
+    j = orphaned.withColumn("_snap_rate", costs.snapshot_rate(logs.read_snapshot_pricing(spark, base)))
     return j.select(
         "snapshot_id", "project_id", "name", "source_disk", "creation_timestamp",
         gib("storage_bytes").alias("storage_gib"),
