@@ -145,14 +145,21 @@ def _compared_value(c: str):
     return F.round(F.col(c), 6) if c in _DOUBLES else F.col(c)
 
 
-def change_versions(wide_by_run: DataFrame) -> DataFrame:
+def change_versions(wide_by_run: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Keep a VM's row at a run when it differs from its newest version.
 
     A VM is present at every run after its first sighting (a VM that stops
     being listed keeps its last row), so its newest version always equals its
     row at the previous run: comparing neighbours is comparing with the newest
     version. Doubles compare after rounding to 6 decimals; NULLs are equal.
+    ``prior`` (one row per VM, the newest stored version) seeds the comparison
+    of the first run when the log is extended by later runs.
     """
+    if prior is not None:
+        seed = prior.select(F.lit(-1).cast(wide_by_run.schema["run_idx"].dataType).alias("run_idx"),
+                            *costs.VM_DETAILS_COLUMNS)
+        rows = wide_by_run.select("run_idx", *costs.VM_DETAILS_COLUMNS).unionByName(seed)
+        return change_versions(rows).filter(F.col("run_idx") >= 0)
     w = Window.partitionBy("instance_id").orderBy("run_idx")
     prev = [F.lag(_compared_value(c)).over(w).alias("_prev_" + c) for c in COMPARED]
     first = F.row_number().over(w) == 1
@@ -171,12 +178,14 @@ def vm_change_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vm_change_log_of(instance_log: DataFrame, disk_log: DataFrame, snapshot_log: DataFrame,
-                     instance_pricing: DataFrame, disk_pricing: DataFrame, snapshot_pricing: DataFrame) -> DataFrame:
-    """The change log replayed over every run (distinct snapshot-log ingest times)."""
-    grid = replay.runs_from_log(snapshot_log)
+                     instance_pricing: DataFrame, disk_pricing: DataFrame, snapshot_pricing: DataFrame,
+                     grid: DataFrame | None = None, prior: DataFrame | None = None) -> DataFrame:
+    """The change log replayed over the runs of ``grid`` (default: every
+    distinct snapshot-log ingest time), after the newest versions ``prior``."""
+    grid = replay.runs_from_log(snapshot_log) if grid is None else grid
     wide = replay_wide_of(instance_log, disk_log, snapshot_log, instance_pricing, disk_pricing,
                           snapshot_pricing, grid)
-    return replay.attach_run_time(change_versions(wide), grid, "recorded_at").select(
+    return replay.attach_run_time(change_versions(wide, prior), grid, "recorded_at").select(
         "recorded_at", *costs.VM_DETAILS_COLUMNS)
 
 
@@ -240,9 +249,11 @@ def _orphans(spark: SparkSession, base: str, compat: bool) -> DataFrame:
     return orphan_log_of(logs.read_disks(spark, base), logs.read_snapshots(spark, base), compat)
 
 
-def orphan_log_of(disk_log: DataFrame, snapshot_log: DataFrame, compat: bool = False) -> DataFrame:
-    """The daily orphan log replayed over every run (distinct snapshot-log ingest times)."""
-    grid = replay.runs_from_log(snapshot_log)
+def orphan_log_of(disk_log: DataFrame, snapshot_log: DataFrame, compat: bool = False,
+                  grid: DataFrame | None = None) -> DataFrame:
+    """The daily orphan log replayed over the runs of ``grid`` (default: every
+    distinct snapshot-log ingest time)."""
+    grid = replay.runs_from_log(snapshot_log) if grid is None else grid
     disks = replay.state_by_run(disk_log, "disk_id", grid)
     unattached = F.col("attached_instance").isNull() if compat else is_unattached("attached_instance")
     found = replay.attach_run_time(disks.filter(unattached), grid, "insert_timestamp")
