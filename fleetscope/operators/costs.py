@@ -120,11 +120,24 @@ def snapshot_aggregates(disks: DataFrame, snapshots: DataFrame, by: list[str] =
     )
 
 
+def compat_owned_disks(disks: DataFrame, vm_names: DataFrame, by: list[str] = ()) -> DataFrame:
+    """Disks whose owner text names some current VM, keyed by that name.
+
+    Owners that name no VM (notably the stored text 'None' of every unattached
+    disk, possibly a large share of all disks) are dropped before any
+    per-name aggregation, so no such group is ever collected.
+    """
+    return (disks.filter(F.col("attached_instance").isNotNull())
+            .withColumn("owner_name", F.col("attached_instance"))
+            .join(vm_names, [*by, "owner_name"], "left_semi"))
+
+
 def compat_disk_aggregates(disks: DataFrame, disk_pricing: DataFrame, by: list[str] = ()) -> DataFrame:
-    """Per owner name (any project or zone), sums over distinct values."""
-    d = (disks.filter(F.col("attached_instance").isNotNull())
-         .withColumn("owner_name", F.col("attached_instance"))
-         .join(disk_rates(disk_pricing), "type", "left"))
+    """Per owner name (any project or zone), sums over distinct values.
+
+    ``disks`` are the output of :func:`compat_owned_disks`.
+    """
+    d = disks.join(disk_rates(disk_pricing), "type", "left")
     return d.groupBy(*by, "owner_name").agg(
         F.collect_set("type").alias("_types"),
         F.collect_set("name").alias("_names"),
@@ -136,12 +149,13 @@ def compat_disk_aggregates(disks: DataFrame, disk_pricing: DataFrame, by: list[s
 
 
 def compat_snapshot_aggregates(disks: DataFrame, snapshots: DataFrame, by: list[str] = ()) -> DataFrame:
-    """Per owner name: snapshots whose source_disk tail names one of its disks."""
+    """Per owner name: snapshots whose source_disk tail names one of its disks.
+
+    ``disks`` are the output of :func:`compat_owned_disks`.
+    """
     by = list(by)
-    owner_disks = (disks.filter(F.col("attached_instance").isNotNull())
-                   .select(*[F.col(c).alias("_o_" + c) for c in by],
-                           F.col("attached_instance").alias("owner_name"),
-                           F.col("name").alias("_disk_name"))
+    owner_disks = (disks.select(*[F.col(c).alias("_o_" + c) for c in by], "owner_name",
+                                F.col("name").alias("_disk_name"))
                    .dropDuplicates())
     snaps = snapshots.withColumn("_tail", url_tail("source_disk"))
     on = [*[F.col(c) == F.col("_o_" + c) for c in by], F.col("_tail") == F.col("_disk_name")]
@@ -165,8 +179,10 @@ def vm_wide(instances: DataFrame, disks: DataFrame, snapshots: DataFrame,
     by = list(by)
     vms = vm_keys(instances)
     if compat:
-        dagg = compat_disk_aggregates(disks, disk_pricing, by)
-        sagg = compat_snapshot_aggregates(disks, snapshots, by)
+        names = vms.select(*by, "owner_name").distinct()
+        owned = compat_owned_disks(disks, names, by)
+        dagg = compat_disk_aggregates(owned, disk_pricing, by)
+        sagg = compat_snapshot_aggregates(owned, snapshots, by)
         key = [*by, "owner_name"]
     else:
         dagg = disk_aggregates(disks, disk_pricing, by)

@@ -286,6 +286,35 @@ def daily_cost_trend(spark: SparkSession, base: str) -> DataFrame:
             .select(F.to_date("as_of").alias("day"), "project_id", "as_of", "vms", "running_vms", "total_cost"))
 
 
+
+def vm_cost_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Each change of a VM's total monthly cost between consecutive change-log
+    versions, split into machine, disk and snapshot deltas, for cost alerts."""
+    log = vm_change_log(spark, base)
+    w = Window.partitionBy("instance_id").orderBy("recorded_at")
+    parts = ["instance_cost_monthly", "disk_cost_monthly", "snapshot_cost_monthly", "total_monthly_cost"]
+    prev = log.select("instance_id", "project_id", "recorded_at", *parts,
+                      *[F.lag(c).over(w).alias("_p_" + c) for c in parts])
+    changed = prev.filter(F.col("_p_total_monthly_cost").isNotNull()
+                          & (F.round("total_monthly_cost", 6) != F.round("_p_total_monthly_cost", 6)))
+    return changed.select(
+        "instance_id", "project_id", F.col("recorded_at").alias("changed_at"),
+        F.col("_p_total_monthly_cost").alias("old_total"), F.col("total_monthly_cost").alias("new_total"),
+        (F.col("total_monthly_cost") - F.col("_p_total_monthly_cost")).alias("delta"),
+        (F.col("instance_cost_monthly") - F.col("_p_instance_cost_monthly")).alias("instance_delta"),
+        (F.col("disk_cost_monthly") - F.col("_p_disk_cost_monthly")).alias("disk_delta"),
+        (F.col("snapshot_cost_monthly") - F.col("_p_snapshot_cost_monthly")).alias("snapshot_delta"))
+
+
+def project_cost_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Day-over-day change of each project's end-of-day monthly run rate."""
+    trend = daily_cost_trend(spark, base)
+    w = Window.partitionBy("project_id").orderBy("day")
+    return (trend.select("day", "project_id", "total_cost", F.lag("total_cost").over(w).alias("previous_cost"),
+                         F.lag("day").over(w).alias("previous_day"))
+            .withColumn("delta", F.col("total_cost") - F.col("previous_cost")))
+
+
 # Reference SQL (DuckDB, over the raw tables) stating what each job returns.
 def _scd2_sql(table: str, key: str, cols: str) -> str:
     checked = [c.strip() for c in cols.split(",") if c.strip() not in (key, "ingested_at")]
@@ -401,3 +430,17 @@ DAILY_COST_TREND_SQL = f"""WITH {_DAY_END_RUNS}, {vm_wide_ctes(True)}
 SELECT CAST(timezone('UTC', run) AS DATE) AS day, project_id, run AS as_of, COUNT(*) AS vms,
   COUNT(*) FILTER (WHERE status = 'RUNNING') AS running_vms, SUM(total_monthly_cost) AS total_cost
 FROM vwide GROUP BY ALL"""
+
+VM_COST_CHANGES_SQL = f"""WITH cl AS ({VM_CHANGE_LOG_SQL}),
+x AS (SELECT *, lag(total_monthly_cost) OVER w AS pt, lag(instance_cost_monthly) OVER w AS pi,
+  lag(disk_cost_monthly) OVER w AS pd, lag(snapshot_cost_monthly) OVER w AS ps FROM cl
+  WINDOW w AS (PARTITION BY instance_id ORDER BY recorded_at))
+SELECT instance_id, project_id, recorded_at AS changed_at, pt AS old_total, total_monthly_cost AS new_total,
+  total_monthly_cost - pt AS delta, instance_cost_monthly - pi AS instance_delta, disk_cost_monthly - pd AS disk_delta,
+  snapshot_cost_monthly - ps AS snapshot_delta
+FROM x WHERE pt IS NOT NULL AND round(total_monthly_cost, 6) <> round(pt, 6)"""
+
+PROJECT_COST_CHANGES_SQL = f"""WITH t AS ({DAILY_COST_TREND_SQL})
+SELECT day, project_id, total_cost, lag(total_cost) OVER w AS previous_cost, lag(day) OVER w AS previous_day,
+  total_cost - lag(total_cost) OVER w AS delta
+FROM t WINDOW w AS (PARTITION BY project_id ORDER BY day)"""
