@@ -43,8 +43,9 @@ def apply_required_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when that is unset
-    (a local session, as in tests) a fresh local folder is created and set.
+    The cluster names it in ``spark.checkpoint.dir``. Only a local session
+    (as in tests) without that setting gets a fresh local folder; on a
+    cluster the setting is required, since executors must share the folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -53,6 +54,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="fleetscope-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
