@@ -7,7 +7,7 @@ select from it. Two link modes exist:
   once per resource id (see :mod:`fleetscope.operators.links`);
 * compat: children link by name alone, in any project or zone, and sums run
   over distinct *values* (two equal-sized disks count once). This is how the
-  original warehouse SQL behaved and is kept to reproduce its numbers.
+  legacy warehouse reports computed it and is kept to reproduce their numbers.
 
 Prices are fixed-size tables and are broadcast after a size check.
 """

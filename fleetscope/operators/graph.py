@@ -5,7 +5,7 @@ among itself and its neighbours, then the label of its label. Each round is
 a join and a grouped minimum, so no vertex's neighbourhood is collected into
 one task; lineage is cut with ``checkpoint()`` in the cluster's checkpoint
 folder each round. The number of rounds grows with the logarithm of the
-graph's diameter in practice; the loop runs on the driver only over rounds,
+graph's diameter in practice; the loop runs on the Spark driver only over rounds,
 never over rows.
 """
 

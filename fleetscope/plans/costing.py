@@ -210,7 +210,7 @@ def fleet_summary(spark: SparkSession, base: str) -> DataFrame:
 def fleet_summary_compat(spark: SparkSession, base: str) -> DataFrame:
     """Fleet size per project and zone with name-only links and a row-weighted average.
 
-    Reproduces the original warehouse SQL: a VM's row weight in the average is
+    Reproduces the legacy warehouse reports: a VM's row weight in the average is
     max(1, sum over its name-linked disks of max(1, snapshots of that disk)).
     The weight is computed from per-name counts, without materialising the
     VM x disk x snapshot join.

@@ -198,7 +198,7 @@ COMPAT_FINGERPRINT = [
 
 
 def vm_change_log_compat(spark: SparkSession, base: str) -> DataFrame:
-    """The change log with the original rule: log a state only if no earlier version had it.
+    """The change log with the legacy rule: log a state only if no earlier version had it.
 
     The earlier versions' fingerprints are exactly the fingerprints of all
     earlier runs, so a row is a version when its run is the first with that
@@ -237,7 +237,7 @@ def cost_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cost_summary_compat(spark: SparkSession, base: str) -> DataFrame:
-    """Current cost per VM as the original change detection reports it (can lag the real state)."""
+    """Current cost per VM as the legacy change detection reports it (can lag the real state)."""
     log = vm_change_log_compat(spark, base)
     ranked = F.struct(F.col("last_data_update").alias("_u"), F.col("recorded_at").alias("_r"),
                       *[F.col(c).alias(c) for c in log.columns])
