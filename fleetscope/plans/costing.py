@@ -133,6 +133,25 @@ def backup_age(spark: SparkSession, base: str, max_age_hours: float = 24.0) -> D
         (F.col("newest_backup").isNull() | (age > F.lit(max_age_hours))).alias("stale"))
 
 
+def stopped_vm_costs(spark: SparkSession, base: str) -> DataFrame:
+    """Current VMs that are not running, with what they keep costing.
+
+    Storage (disks and snapshots) bills whatever the machine does; the machine
+    charge is shown as configured (730 hours). ``stopped_hours`` runs from the
+    last stop time to the newest instance poll, NULL when the stop time is
+    unknown.
+    """
+    d = vm_details(spark, base).filter(F.coalesce(F.col("status") != "RUNNING", F.lit(True)))
+    vms = current(spark, base, INSTANCES).select("instance_id", "last_stop_timestamp")
+    as_of = logs.read_instances(spark, base).agg(F.max("ingested_at")).scalar()
+    hours = (F.unix_micros(F.col("as_of")) - F.unix_micros("last_stop_timestamp")) / F.lit(3.6e9)
+    return (d.join(vms, "instance_id").withColumn("as_of", as_of)
+            .select("instance_id", "project_id", "instance_name", "status", "machine_type",
+                    F.col("last_stop_timestamp").alias("stopped_since"), "as_of", hours.alias("stopped_hours"),
+                    "instance_cost_monthly", "disk_cost_monthly", "snapshot_cost_monthly",
+                    (F.col("disk_cost_monthly") + F.col("snapshot_cost_monthly")).alias("storage_cost_monthly")))
+
+
 def stale_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """Live snapshots whose source disk no longer exists, with their monthly cost."""
     from fleetscope.operators.links import snapshot_disk_key
@@ -362,3 +381,11 @@ FROM li i LEFT JOIN ld d ON d.attached_instance = i.name
 LEFT JOIN ls s ON {TAIL} = d.name
 LEFT JOIN c ON c.attached_instance = i.name
 GROUP BY ALL"""
+
+STOPPED_VM_COSTS_SQL = f"""WITH {VM_WIDE_CTES},
+ao AS (SELECT max(ingested_at) AS as_of FROM instance_data_import)
+SELECT instance_id, project_id, instance_name, status, machine_type, last_stop_timestamp AS stopped_since, ao.as_of,
+  (epoch_us(ao.as_of) - epoch_us(last_stop_timestamp)) / 3.6e9 AS stopped_hours,
+  instance_cost_monthly, disk_cost_monthly, snapshot_cost_monthly,
+  disk_cost_monthly + snapshot_cost_monthly AS storage_cost_monthly
+FROM vwide CROSS JOIN ao WHERE status IS DISTINCT FROM 'RUNNING'"""
