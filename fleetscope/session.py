@@ -16,18 +16,41 @@ REQUIRED_CONF = {
 }
 
 
+def cluster_conf(shuffle_bytes: int, target_partition_bytes: int = 200 * 1024 * 1024) -> dict:
+    """Settings for a cluster run whose largest shuffle moves ``shuffle_bytes``.
+
+    The initial shuffle partition count gives partitions of about
+    ``target_partition_bytes`` (they fit executor memory without spilling);
+    adaptive execution then coalesces small partitions to the advisory size
+    and splits partitions of hot keys in joins. Scans read 256 MB splits.
+    """
+    partitions = max(200, -(-shuffle_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "fleetscope", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "fleetscope", extra: dict | None = None,
+                  shuffle_bytes: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings.
 
-    On a cluster, pass the cluster's master and a shuffle partition count
-    sized so that one partition holds roughly 128-256 MB of shuffled data.
+    On a cluster, pass the cluster's master and ``shuffle_bytes``, the size of
+    the largest shuffle (roughly the size of the biggest log's columns a job
+    reads); :func:`cluster_conf` derives the partitioning from it.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
-    for key, value in {**REQUIRED_CONF, **(extra or {})}.items():
+    sized = cluster_conf(shuffle_bytes) if shuffle_bytes else {}
+    for key, value in {**REQUIRED_CONF, **sized, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_required_conf(spark)
