@@ -19,9 +19,19 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BYTES = 64 * 1024 * 1024
 
 
+UNKNOWN_SIZE = 2**63 - 1
+
+
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (no job is run)."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
+    """The optimizer's size estimate of ``df`` in bytes (no job is run).
+
+    Sessions without access to the JVM plan (Spark Connect) report an unknown
+    size, so no hint is given and adaptive execution decides at runtime.
+    """
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+    except AttributeError:
+        return UNKNOWN_SIZE
     return int(str(stats.sizeInBytes()))
 
 
