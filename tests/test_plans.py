@@ -13,11 +13,21 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [costing.vm_details, costing.vm_details_compat, history.vm_change_log,
-                                 costing.fleet_summary, current.vanished_resources])
-def test_no_python_or_cartesian(spark, data_root, job):
-    plan = _plan(job(spark, sf_dir(data_root, "0.001")))
-    for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "PythonUDF"]:
+def _all_jobs():
+    from tests.test_reference_sql import JOBS
+    extra = {"fleetscope.plans.costing": ["approx_cost_quantiles", "approx_disk_size_quantiles", "stopped_vm_costs"],
+             "fleetscope.plans.operations": ["approx_distinct_resources"],
+             "fleetscope.plans.history": ["vm_cost_changes", "project_cost_changes"]}
+    names = {m: list(v) + extra.get(m, []) for m, v in JOBS.items() if not m.endswith("streaming.jobs")}
+    return [(m, j) for m, js in names.items() for j in dict.fromkeys(js)]
+
+
+@pytest.mark.parametrize("module,job", _all_jobs(), ids=[j for _, j in _all_jobs()])
+def test_no_python_or_cartesian(spark, data_root, module, job):
+    import importlib
+    fn = getattr(importlib.import_module(module), job)
+    plan = _plan(fn(spark, sf_dir(data_root, "0.001")))
+    for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF"]:
         assert bad not in plan
 
 
