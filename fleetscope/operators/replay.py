@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators.sizing import broadcast_if_small
+from fleetscope.session import checkpoint_dir
 
 # Grids and time maps estimated above this are joined without a broadcast hint.
 MAX_GRID_BYTES = 64 * 1024 * 1024
@@ -37,10 +38,15 @@ def run_grid(run_times: DataFrame) -> DataFrame:
 
 
 def materialize(small: DataFrame) -> DataFrame:
-    """Cache a small derived frame (one row per poll) so that the plans using it
-    several times compute it once. Its lineage is a short aggregate over one
-    column of a log, so a lost cached block is cheap to recompute."""
-    return small.cache()
+    """Write a small derived frame (one row per poll) to the shared checkpoint
+    folder, so the plans that use it several times read it once.
+
+    A checkpoint fixes the frame as of this call. A cache would not: it is
+    matched by plan, so a later replay over a log that has grown since would
+    reuse the old grid.
+    """
+    checkpoint_dir(small.sparkSession)
+    return small.checkpoint(eager=True)
 
 
 def runs_from_log(log: DataFrame, time_col: str = "ingested_at") -> DataFrame:

@@ -96,3 +96,20 @@ def test_status_events_and_sessions(spark, tmp_path):
     sess = sorted((r["session_start"].hour, r["session_end"].hour, r["observations"])
                   for r in history.vm_running_sessions(spark, base).collect())
     assert sess == [(0, 1, 2), (5, 6, 2)]
+
+
+def test_replay_sees_rows_added_after_an_earlier_replay(spark, tmp_path):
+    import os
+    folder = str(tmp_path / "grow")
+    base = _base(spark, folder)
+    first = history.vm_change_log(spark, base).count()
+    # A fourth poll lands as one more file of each log.
+    t3 = fx.T2.replace(hour=5)
+    extra = fx.tables(spark, fx.instance_rows(t3, {2: "dev"}), fx.disk_rows(t3), fx.snapshot_rows(t3))
+    for name in ["instance_data_import", "disk_data_import", "snapshot_data_import"]:
+        stage = str(tmp_path / f"stage-{name}")
+        extra[name].coalesce(1).write.parquet(stage)
+        f = [x for x in os.listdir(stage) if x.endswith(".parquet")][0]
+        target = os.path.join(folder, f"{name}.parquet")
+        os.link(os.path.join(stage, f), os.path.join(target, "part-extra.parquet"))
+    assert history.vm_change_log(spark, base).count() == first + 1
