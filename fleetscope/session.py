@@ -23,6 +23,7 @@ def cluster_conf(shuffle_bytes: int, target_partition_bytes: int = 200 * 1024 *
     ``target_partition_bytes`` (they fit executor memory without spilling);
     adaptive execution then coalesces small partitions to the advisory size
     and splits partitions of hot keys in joins. Scans read 256 MB splits.
+    Streaming state lives in RocksDB.
     """
     partitions = max(200, -(-shuffle_bytes // target_partition_bytes))
     return {
@@ -33,6 +34,11 @@ def cluster_conf(shuffle_bytes: int, target_partition_bytes: int = 200 * 1024 *
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 * 1024 * 1024),
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        # Streaming state holds one entry per resource: keep it in RocksDB,
+        # with changelog checkpoints, rather than on the executor heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
 
 
