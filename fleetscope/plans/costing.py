@@ -268,8 +268,12 @@ def fleet_summary_compat(spark: SparkSession, base: str) -> DataFrame:
                       "avg_disks_per_instance")
 
 
-def approx_cost_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate p50/p90/p99 of VM monthly cost per project (rank error below 1%)."""
+def approx_cost_quantiles(spark: SparkSession, base: str, accuracy: int = 1000) -> DataFrame:
+    """Approximate p50/p90/p99 of VM monthly cost per project.
+
+    The rank error of ``percentile_approx`` is at most n / accuracy; the default
+    keeps it ten times below 1% of n while the per-project summary stays small.
+    """
     d = vm_details(spark, base)
     q = F.percentile_approx("total_monthly_cost", [0.5, 0.9, 0.99], accuracy)
     return (d.groupBy("project_id").agg(F.count(F.lit(1)).alias("vms"), q.alias("_q"),
@@ -278,7 +282,7 @@ def approx_cost_quantiles(spark: SparkSession, base: str, accuracy: int = 10000)
                     F.col("_q")[2].alias("p99"), "total"))
 
 
-def approx_disk_size_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
+def approx_disk_size_quantiles(spark: SparkSession, base: str, accuracy: int = 1000) -> DataFrame:
     """Approximate p50/p90/p99 disk size per project and disk type among current disks."""
     d = current(spark, base, DISKS).filter(F.col("size_gb").isNotNull())
     q = F.percentile_approx("size_gb", [0.5, 0.9, 0.99], accuracy)
