@@ -50,6 +50,16 @@ def status_transitions_from(log: DataFrame) -> DataFrame:
                      F.col("_value").alias("to_status"))
 
 
+def label_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Every change of a VM's usage or function label between consecutive polls."""
+    labels = F.struct(F.col("usage_label").alias("u"), F.col("function_label").alias("f"))
+    ch = state.changes(logs.read_instances(spark, base), "instance_id", labels)
+    return ch.select("instance_id", "project_id", F.col("ingested_at").alias("changed_at"),
+                     F.col("_prev_time").alias("previous_seen"),
+                     F.col("_prev_value.u").alias("from_usage"), F.col("_value.u").alias("to_usage"),
+                     F.col("_prev_value.f").alias("from_function"), F.col("_value.f").alias("to_function"))
+
+
 def disk_resize_events(spark: SparkSession, base: str) -> DataFrame:
     """Every observed change of a disk's provisioned size."""
     ch = state.changes(logs.read_disks(spark, base), "disk_id", F.col("size_gb"), skip_null_values=True)
@@ -349,6 +359,13 @@ x AS (SELECT *, lag(status) OVER w AS ps, lag(ingested_at) OVER w AS pt FROM pp
 SELECT instance_id, project_id, ingested_at AS changed_at, pt AS previous_seen, ps AS from_status,
   status AS to_status FROM x WHERE pt IS NOT NULL AND status IS DISTINCT FROM ps"""
 
+LABEL_CHANGES_SQL = f"""WITH pp AS ({_per_poll_sql('instance_data_import', 'instance_id', INSTANCE_COLS)}),
+x AS (SELECT *, lag(usage_label) OVER w AS pu, lag(function_label) OVER w AS pf, lag(ingested_at) OVER w AS pt
+      FROM pp WINDOW w AS (PARTITION BY instance_id ORDER BY ingested_at))
+SELECT instance_id, project_id, ingested_at AS changed_at, pt AS previous_seen, pu AS from_usage,
+  usage_label AS to_usage, pf AS from_function, function_label AS to_function
+FROM x WHERE pt IS NOT NULL AND (usage_label IS DISTINCT FROM pu OR function_label IS DISTINCT FROM pf)"""
+
 DISK_RESIZE_EVENTS_SQL = f"""WITH pp AS ({_per_poll_sql('disk_data_import', 'disk_id', DISK_COLS)}),
 x AS (SELECT *, lag(size_gb) OVER w AS ps FROM pp WHERE size_gb IS NOT NULL
       WINDOW w AS (PARTITION BY disk_id ORDER BY ingested_at))
