@@ -231,12 +231,25 @@ SUMMARY_COLUMNS = [
 ]
 
 
+COST_COLUMNS = ["instance_cost_monthly", "disk_cost_monthly", "snapshot_cost_monthly", "total_monthly_cost"]
+
+
+def _checked_costs(df: DataFrame) -> DataFrame:
+    """Fail the job if any cost is NULL (checked row by row inside the plan)."""
+    return df.select(*[
+        F.when(F.col(c).isNull(), F.raise_error(F.lit(f"cost_summary: NULL {c}"))).otherwise(F.col(c)).alias(c)
+        if c in COST_COLUMNS else F.col(c) for c in df.columns])
+
+
 def cost_summary_from(change_log: DataFrame) -> DataFrame:
-    """Newest version of each VM from a change log, stamped with its recorded_at."""
+    """Newest version of each VM from a change log, stamped with its recorded_at.
+
+    One group per ``instance_id`` makes it unique; NULL costs fail the job.
+    """
     cols = [c for c in change_log.columns]
     ranked = F.struct(F.col("recorded_at").alias("_t"), *[F.col(c).alias(c) for c in cols])
     newest = change_log.groupBy("instance_id").agg(F.max(ranked).alias("_b")).select("_b.*")
-    return newest.withColumn("last_data_update", F.col("recorded_at")).select(*SUMMARY_COLUMNS)
+    return _checked_costs(newest.withColumn("last_data_update", F.col("recorded_at")).select(*SUMMARY_COLUMNS))
 
 
 def cost_summary(spark: SparkSession, base: str) -> DataFrame:
