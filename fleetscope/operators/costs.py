@@ -54,13 +54,17 @@ LABEL_AUDIT_COLUMNS = [
 
 
 def machine_prices(instance_pricing: DataFrame) -> DataFrame:
-    return broadcast_if_small(instance_pricing.select(
-        "machine_type", F.col("price_per_hour_usd").alias("_hourly"), F.col("vcpu").alias("_vcpu")))
+    """One price row per machine type (a duplicated type, which the uniqueness
+    check reports, costs its highest price), so joining never repeats a VM."""
+    prices = instance_pricing.groupBy("machine_type").agg(
+        F.max("price_per_hour_usd").alias("_hourly"), F.max("vcpu").alias("_vcpu"))
+    return broadcast_if_small(prices)
 
 
 def disk_rates(disk_pricing: DataFrame) -> DataFrame:
-    return broadcast_if_small(disk_pricing.select(
-        F.col("disk_type").alias("type"), F.col("price_per_gib_month").alias("_rate")))
+    """One rate per disk type (highest if duplicated, as for machine prices)."""
+    rates = disk_pricing.groupBy(F.col("disk_type").alias("type")).agg(F.max("price_per_gib_month").alias("_rate"))
+    return broadcast_if_small(rates)
 
 
 def snapshot_rate(snapshot_pricing: DataFrame) -> Column:

@@ -9,7 +9,7 @@ from fleetscope.functions import HOURS_PER_MONTH, gib, is_unattached
 from fleetscope.operators import costs
 from fleetscope.plans.current import current, live
 from fleetscope.plans.sql_common import (
-    DISK_COLS, LATEST_CTES, SNAPSHOT_COLS, SNAPSHOT_RATE, TAIL, UNATTACHED, VM_COMPAT_CTES,
+    DISK_COLS, LATEST_CTES, PRICE_DP, PRICE_IP, SNAPSHOT_COLS, SNAPSHOT_RATE, TAIL, UNATTACHED, VM_COMPAT_CTES,
     VM_DETAILS_SELECT, VM_WIDE_CTES, latest_sql, seg,
 )
 from fleetscope.sources import logs
@@ -313,7 +313,7 @@ COST_BY_MACHINE_TYPE_SQL = f"""WITH {LATEST_CTES}
 SELECT i.machine_type, COUNT(*) AS vms, COUNT(*) FILTER (WHERE i.status = 'RUNNING') AS running_vms,
   max(p.machine_type) IS NOT NULL AS priced, CAST(COUNT(*) * max(p.vcpu) AS BIGINT) AS vcpus,
   CAST(COALESCE(COUNT(*) * max(p.price_per_hour_usd) * 730, 0) AS DOUBLE) AS instance_cost
-FROM li i LEFT JOIN instance_pricing p ON p.machine_type = i.machine_type GROUP BY i.machine_type"""
+FROM li i LEFT JOIN {PRICE_IP} p ON p.machine_type = i.machine_type GROUP BY i.machine_type"""
 
 UNPRICED_VMS_SQL = f"""WITH {LATEST_CTES}
 SELECT instance_id, project_id, name, zone, machine_type, status FROM li
@@ -363,7 +363,7 @@ SELECT project_id, zone, type, COUNT(*) AS disks, COUNT(*) FILTER (WHERE {UNATTA
   CAST(COALESCE(SUM(size_gb), 0) AS BIGINT) AS total_gb,
   CAST(COALESCE(SUM(size_gb) FILTER (WHERE {UNATTACHED}), 0) AS BIGINT) AS unattached_gb,
   CAST(COALESCE(COALESCE(SUM(size_gb), 0) * max(p.price_per_gib_month), 0) AS DOUBLE) AS monthly_cost
-FROM lvd d LEFT JOIN disk_pricing p ON p.disk_type = d.type GROUP BY ALL"""
+FROM lvd d LEFT JOIN {PRICE_DP} p ON p.disk_type = d.type GROUP BY ALL"""
 
 FLEET_SUMMARY_SQL = f"""WITH {VM_WIDE_CTES},
 gi AS (SELECT project_id, zone, COUNT(DISTINCT instance_id) AS total_instances,

@@ -11,8 +11,8 @@ from fleetscope.functions import is_unattached, owner
 from fleetscope.operators import costs, replay, state
 from fleetscope.plans.current import current
 from fleetscope.plans.sql_common import (
-    DISK_COLS, INSTANCE_COLS, LATEST_CTES, SNAPSHOT_COLS, UNATTACHED, VM_DETAILS_SELECT, latest_by_run_sql,
-    vm_compat_ctes, vm_wide_ctes,
+    DISK_COLS, INSTANCE_COLS, LATEST_CTES, PRICE_IP, SNAPSHOT_COLS, UNATTACHED, VM_DETAILS_SELECT,
+    latest_by_run_sql, vm_compat_ctes, vm_wide_ctes,
 )
 from fleetscope.sources import logs
 from fleetscope.sources.logs import DISKS, INSTANCES, SNAPSHOTS, LogKind
@@ -408,12 +408,12 @@ ob AS (SELECT instance_id, COUNT(DISTINCT hr) AS observed_hours FROM h GROUP BY
 rh AS (SELECT instance_id, hr, machine_type FROM (SELECT *, row_number() OVER (PARTITION BY instance_id, hr
   ORDER BY ingested_at DESC, {_ties(INSTANCE_COLS)}) AS rn FROM h WHERE status = 'RUNNING') WHERE rn = 1),
 ru AS (SELECT rh.instance_id, COUNT(*) AS running_hours, CAST(COALESCE(SUM(p.price_per_hour_usd), 0) AS DOUBLE) AS usage_cost
-  FROM rh LEFT JOIN instance_pricing p ON p.machine_type = rh.machine_type GROUP BY 1)
+  FROM rh LEFT JOIN {PRICE_IP} p ON p.machine_type = rh.machine_type GROUP BY 1)
 SELECT i.instance_id, i.machine_type, COALESCE(ob.observed_hours, 0) AS observed_hours,
   COALESCE(ru.running_hours, 0) AS running_hours, COALESCE(ru.usage_cost, 0) AS usage_cost,
   CAST(COALESCE(p.price_per_hour_usd * 730, 0) AS DOUBLE) AS flat_cost
 FROM li i LEFT JOIN ob USING (instance_id) LEFT JOIN ru USING (instance_id)
-LEFT JOIN instance_pricing p ON p.machine_type = i.machine_type"""
+LEFT JOIN {PRICE_IP} p ON p.machine_type = i.machine_type"""
 
 _RUNS = "runs AS (SELECT DISTINCT ingested_at AS run FROM snapshot_data_import)"
 _DAY_END_RUNS = ("runs AS (SELECT max(ingested_at) AS run FROM snapshot_data_import "

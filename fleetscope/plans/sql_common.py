@@ -2,6 +2,11 @@
 the raw tables, what several jobs must return. Tests run each job and its
 SQL on the same tables and compare the results."""
 
+# Price tables reduced to one row per key (highest price if a key repeats).
+PRICE_IP = ("(SELECT machine_type, max(price_per_hour_usd) AS price_per_hour_usd, max(vcpu) AS vcpu "
+            "FROM instance_pricing GROUP BY machine_type)")
+PRICE_DP = "(SELECT disk_type, max(price_per_gib_month) AS price_per_gib_month FROM disk_pricing GROUP BY disk_type)"
+
 INSTANCE_COLS = ("project_id, instance_id, name, status, machine_type, zone, creation_timestamp, "
                  "last_start_timestamp, last_stop_timestamp, internal_ip, usage_label, function_label, "
                  "ingested_at")
@@ -92,7 +97,7 @@ dagg AS (SELECT {r}i.instance_id,
   CAST(COALESCE(SUM(CASE WHEN d.type = 'pd-ssd' THEN d.size_gb END), 0) AS BIGINT) AS ssd_disk_size_gb,
   CAST(COALESCE(SUM(CASE WHEN d.type = 'local-ssd' THEN d.size_gb END), 0) AS BIGINT) AS local_disk_size_gb,
   CAST(COALESCE(SUM(d.size_gb * p.price_per_gib_month), 0) AS DOUBLE) AS disk_cost_monthly
-  FROM li i LEFT JOIN vd d ON d.instance_id = i.instance_id{rj_d} LEFT JOIN disk_pricing p ON p.disk_type = d.type
+  FROM li i LEFT JOIN vd d ON d.instance_id = i.instance_id{rj_d} LEFT JOIN {PRICE_DP} p ON p.disk_type = d.type
   GROUP BY ALL),
 sagg AS (SELECT {r}i.instance_id,
   string_agg(DISTINCT s.name, ',' ORDER BY s.name) AS snapshot_names,
@@ -113,7 +118,7 @@ vw AS (SELECT {r}i.project_id, i.instance_id, i.name AS instance_name, i.status,
   {_verdict('vs', 'usage_label', by_run)} AS snapshot_usage_label_match,
   {_verdict('vs', 'function_label', by_run)} AS snapshot_function_label_match
   FROM li i JOIN dagg da USING {using} JOIN sagg sa USING {using}
-  LEFT JOIN instance_pricing ip ON ip.machine_type = i.machine_type),
+  LEFT JOIN {PRICE_IP} ip ON ip.machine_type = i.machine_type),
 vwide AS (SELECT *, instance_cost_monthly + disk_cost_monthly + snapshot_cost_monthly AS total_monthly_cost,
   (disk_usage_label_match = 'mismatch' OR disk_function_label_match = 'mismatch'
    OR snapshot_usage_label_match = 'mismatch' OR snapshot_function_label_match = 'mismatch') AS label_issue,
@@ -142,7 +147,7 @@ j AS (SELECT i.*, d.disk_id, d.name AS d_name, d.type AS d_type, d.size_gb AS d_
   s.function_label AS s_function
   FROM li i LEFT JOIN ld d ON d.attached_instance = i.name{rd}
   LEFT JOIN ls s ON {TAIL} = d.name{rs}
-  LEFT JOIN disk_pricing dp ON dp.disk_type = d.type),
+  LEFT JOIN {PRICE_DP} dp ON dp.disk_type = d.type),
 g AS (SELECT {r}project_id, instance_id, name, status, machine_type, zone, usage_label, function_label,
   ingested_at, creation_timestamp, last_start_timestamp, last_stop_timestamp,
   string_agg(DISTINCT d_type, ',' ORDER BY d_type) AS disk_types,
@@ -170,7 +175,7 @@ vwide AS (SELECT {r}project_id, instance_id, name AS instance_name, status, g.ma
   attached_disk_count = 0 AS has_no_disks, snapshot_count = 0 AS has_no_snapshots,
   ingested_at AS last_data_update, creation_timestamp, last_start_timestamp, last_stop_timestamp,
   disk_types, attached_disk_names, snapshot_names
-  FROM g LEFT JOIN instance_pricing ip ON ip.machine_type = g.machine_type)"""
+  FROM g LEFT JOIN {PRICE_IP} ip ON ip.machine_type = g.machine_type)"""
 
 
 VM_COMPAT_CTES = vm_compat_ctes()
