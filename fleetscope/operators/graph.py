@@ -1,12 +1,14 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Label propagation with pointer jumping: every vertex takes the least label
-among itself and its neighbours, then the label of its label. Each round is
-a join and a grouped minimum, so no vertex's neighbourhood is collected into
-one task; lineage is cut with ``checkpoint()`` in the cluster's checkpoint
-folder each round. The number of rounds grows with the logarithm of the
-graph's diameter in practice; the loop runs on the Spark driver only over rounds,
-never over rows.
+Every vertex points to the least vertex it knows of. In each round, the least
+pointer among a vertex's neighbours goes to the vertex and to the vertex it
+points to, and then every pointer is replaced by the pointer of its target.
+Rounds go on until no pointer changes. Long chains collapse from all places at
+once, so the number of rounds grows with the logarithm of the graph's size.
+
+A round consists of joins and grouped minima: no vertex's neighbourhood is
+collected into one task. Lineage is cut with ``checkpoint()`` in the cluster's
+checkpoint folder each round.
 """
 
 from __future__ import annotations
@@ -17,14 +19,13 @@ from pyspark.sql import functions as F
 from fleetscope.session import checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every vertex of ``edges(src, dst)`` to its component's least vertex.
 
     Returns ``(vertex, component)``; vertex ids are comparable values (the
     least one names the component).
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(edges.sparkSession)
     both = (edges.select("src", "dst")
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .distinct()
@@ -32,20 +33,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = (both.groupBy(F.col("src").alias("vertex"))
               .agg(F.least(F.min("dst"), F.first("src")).alias("component"))
               .checkpoint())
-    for _ in range(max_rounds):
-        # least label among the neighbours
-        via_nbr = (both.join(labels.select(F.col("vertex").alias("dst"), F.col("component").alias("_l")), "dst")
-                   .groupBy(F.col("src").alias("vertex")).agg(F.min("_l").alias("_n")))
-        step = (labels.join(via_nbr, "vertex", "left")
-                .select("vertex", F.least("component", F.coalesce("_n", "component")).alias("component")))
-        # pointer jumping: adopt the label of the label
+    while True:
+        found = (both.join(labels.select(F.col("vertex").alias("dst"), F.col("component").alias("_l")), "dst")
+                 .groupBy(F.col("src").alias("vertex")).agg(F.min("_l").alias("_l")))
+        # the vertex that a vertex points to learns what that vertex has found
+        passed_on = found.join(labels, "vertex").select(F.col("component").alias("vertex"), "_l")
+        step = (labels.withColumnRenamed("component", "_l").unionByName(found).unionByName(passed_on)
+                .groupBy("vertex").agg(F.min("_l").alias("component")))
         jumped = (step.join(step.select(F.col("vertex").alias("component"), F.col("component").alias("_j")),
-                            "component", "left")
-                  .select("vertex", F.least("component", F.coalesce("_j", "component")).alias("component"))
+                            "component")
+                  .select("vertex", F.col("_j").alias("component"))
                   .checkpoint())
-        changed = (jumped.join(labels.select("vertex", F.col("component").alias("_old")), "vertex")
-                   .filter(F.col("component") != F.col("_old")).limit(1).count())
+        changed = jumped.join(labels.withColumnRenamed("component", "_old"), "vertex").filter("component <> _old")
+        done = changed.isEmpty()
         labels = jumped
-        if changed == 0:
-            break
-    return labels
+        if done:
+            return labels
