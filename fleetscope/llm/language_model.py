@@ -7,16 +7,17 @@ dishes from the restaurant of the shorter context, down to even chances:
 - The most frequent words, the end of a text and one symbol for every other
   word follow each other by bigrams: a restaurant per previous symbol, one
   parent for all.
-- Which other word it is comes from one restaurant over all such words, whose
-  parent spells them byte by byte, from restaurants for the two bytes before.
+- Which other word it is comes from one restaurant over all such words. Its
+  parent gives every known word, and the one that stands for all unknown
+  words, the same chance.
 
 How many tables each dish takes is sampled by Gibbs sweeps, and a probability
 is the average over the sampled seatings. A large number of equal customers is
 seated in growing groups, within which the chance of a new table is constant.
 
-The bigrams and the spelling have a bounded number of symbols and are fitted
-on tables of counts; the words themselves stay in a Spark table, to which the
-texts' rarer words are joined.
+The bigrams have a bounded number of symbols and are fitted on a table of
+counts; the words themselves stay in a Spark table, to which the texts' rarer
+words are joined.
 """
 
 from __future__ import annotations
@@ -91,29 +92,6 @@ def fit(counts: np.ndarray) -> np.ndarray:
     return average
 
 
-class Spelling:
-    """Probabilities of words as byte sequences, by the two bytes before each."""
-
-    def __init__(self, symbols: list[int], chances: np.ndarray):
-        #: Numbers of the bytes that occur; 0 stands for a word's edge, 1 for a byte never seen.
-        self.number = np.ones(256, dtype=np.int64)
-        self.number[symbols] = np.arange(2, len(symbols) + 2)
-        self.logs = np.log10(chances)
-        self.unseen = np.log10(256.0)  # a byte never seen is one of 256
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 of each word's probability."""
-        if not words:
-            return np.empty(0)
-        coded = np.frombuffer(b"\n".join(words) + b"\n", dtype=np.uint8)
-        at = np.where(coded == 10, 0, self.number[coded])
-        before = np.append(0, at[:-1])
-        further = np.where(before == 0, 0, np.append([0, 0], at[:-2])[:len(at)])
-        steps = self.logs[further, before, at] - np.where(at == 1, self.unseen, 0)
-        lengths = np.array([len(w) + 1 for w in words])
-        return np.add.reduceat(steps, np.append(0, np.cumsum(lengths)[:-1]))
-
-
 def words_of(text: str) -> list[bytes]:
     """A text's words, with A-Z lower-cased."""
     return text.encode().lower().split()
@@ -158,28 +136,6 @@ def summed(rows: DataFrame, function, size: int) -> np.ndarray:
     return total
 
 
-def fit_spelling(words: DataFrame) -> Spelling:
-    """The spelling of the rarer words, each counted once for the table it opens."""
-
-    def used(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        coded = np.frombuffer(b"".join(batch.column("word").to_pylist()), dtype=np.uint8)
-        return np.arange(256), np.bincount(coded, minlength=256)
-
-    symbols = np.flatnonzero(summed(words.select("word"), used, 256)).tolist()
-    size = len(symbols) + 2
-    number = np.ones(256, dtype=np.int64)
-    number[symbols] = np.arange(2, size)
-
-    def grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        coded = np.frombuffer(b"\n".join(batch.column("word").to_pylist()) + b"\n", dtype=np.uint8)
-        at = np.where(coded == 10, 0, number[coded])
-        before = np.append(0, at[:-1])
-        further = np.where(before == 0, 0, np.append([0, 0], at[:-2])[:len(at)])
-        return np.unique((further * size + before) * size + at, return_counts=True)
-
-    return Spelling(symbols, fit(summed(words.select("word"), grams, size ** 3).reshape(size, size, size)))
-
-
 @dataclass
 class Model:
     """A fitted model: the words' table, and what is small enough to broadcast."""
@@ -190,9 +146,8 @@ class Model:
     end_count: int
     frequent: dict[bytes, tuple[int, int, float]]  # count, symbol, log10 of its choice among rarer words
     bigrams: np.ndarray  # log10 by previous and next symbol
-    spelling: Spelling
     rare_total: int
-    rare_fresh: float  # average weight of a word from its spelling
+    rare_fresh: float  # weight of a word from the parent
 
     def base_log(self, count):
         """log10 of a token's share by its count, smoothed."""
@@ -220,7 +175,6 @@ def train(training: DataFrame) -> Model:
     bigrams = np.log10(fit(summed(training.select("text"), pairs, size * size).reshape(size, size)))
     known = training.sparkSession.createDataFrame([(bytearray(w),) for w in common], "word binary")
     rare = counts.join(F.broadcast(known), "word", "left_anti")
-    spelling = fit_spelling(rare)
     rare_sums = rare.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     seats = float(rare_sums[1])
 
@@ -228,29 +182,28 @@ def train(training: DataFrame) -> Model:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, 16_384):
                 n = batch.column("n").to_numpy()
-                chances = fresh * 10 ** spelling.score(batch.column("word").to_pylist())
                 random = np.random.default_rng([seed, int(n.sum()), len(n)])
-                tables = np.mean([new_tables(n, chances, random) for _ in range(SAMPLES)], axis=0)
+                tables = np.mean([new_tables(n, np.full(len(n), fresh), random) for _ in range(SAMPLES)], axis=0)
                 yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(tables)],
                                                  ["word", "n", "tables"])
         return run
 
     # One sweep with a table for each word to start from, then the one that is kept.
-    schema = "word binary, n long, tables double"
-    first = rare.select("word", "n").mapInArrow(seat(STRENGTH + DISCOUNT * seats, 0), schema)
-    seats = first.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    seated = stored(rare.select("word", "n").mapInArrow(seat(STRENGTH + DISCOUNT * seats, 1), schema), "seated-words")
-    rare_fresh = STRENGTH + DISCOUNT * seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    model = Model(seated, int(sums[0]) + ends, int(sums[1]) + (ends > 0), ends, {}, bigrams, spelling,
+    for sweep in range(2):
+        fresh = (STRENGTH + DISCOUNT * seats) / (rare_sums[1] + 1)
+        seated = stored(rare.select("word", "n").mapInArrow(seat(fresh, sweep), "word binary, n long, tables double"),
+                        "seated-words")
+        seats = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
+    rare_fresh = (STRENGTH + DISCOUNT * seats) / (rare_sums[1] + 1)
+    model = Model(seated, int(sums[0]) + ends, int(sums[1]) + (ends > 0), ends, {}, bigrams,
                   int(rare_sums[0]), rare_fresh)
-    words = [bytes(r["word"]) for r in top]
-    tables = {bytes(r["word"]): r["tables"] for r in seated.join(F.broadcast(
-        training.sparkSession.createDataFrame([(bytearray(w),) for w in words[COMMON:]], "word binary")), "word").collect()}
-    spelled = spelling.score(words)
-    for r, word, chance in zip(top, words, spelled):
-        own = (0.0 if word in common else
-               float(np.log10((r["n"] - DISCOUNT * tables[word] + rare_fresh * 10 ** chance) / (STRENGTH + model.rare_total))))
-        model.frequent[word] = (r["n"], common.get(word, RARE), own)
+    frequent = training.sparkSession.createDataFrame([(r["word"],) for r in top[COMMON:]], "word binary")
+    tables = {bytes(r["word"]): r["tables"] for r in seated.join(F.broadcast(frequent), "word").collect()}
+    for r in top:
+        word = bytes(r["word"])
+        share = 1.0 if word in common else (
+            (r["n"] - DISCOUNT * tables[word] + rare_fresh) / (STRENGTH + model.rare_total))
+        model.frequent[word] = (r["n"], common.get(word, RARE), float(np.log10(share)))
     return model
 
 
@@ -259,7 +212,8 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
     Returns ``(doc_id, n_tokens, n_known, base_score, score)``, one row for
     each ``doc_id`` of ``docs(doc_id, text)``. The end of a text is a token;
-    it is all that a null, empty or blank text has. Other columns are ignored.
+    it is all that a null, empty or blank text has. Rows with the same id add up.
+    Other columns are ignored.
     """
     spark, words = docs.sparkSession, model.words
     model.words = None
@@ -271,7 +225,6 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         frequent, end = m.frequent, (m.end_count, END, 0.0)
-        bases = {}
         for batch in slices(batches, 256):
             found = []
             for text in texts_of(batch):
@@ -283,24 +236,22 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
                 score = m.bigrams[np.append(END, symbols[:-1]), symbols].sum() + seen[:, 2].sum()
                 counts = seen[np.append([e is not None for e in entries], True).astype(bool), 0]
                 found.append((len(symbols), int((counts > 0).sum()), float(m.base_log(counts).sum()), float(score), others))
-            flat = [w for f in found for w in f[4]]
-            spelled = iter(m.spelling.score(flat).tolist())
-            others = [[{"word": w, "times": n, "spelled": next(spelled)} for w, n in f[4].items()] for f in found]
+            others = [[{"word": w, "times": n} for w, n in f[4].items()] for f in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *[pa.array([f[i] for f in found], t) for i, t in enumerate(
                     (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], pa.array(others, other_type)],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "others"])
 
-    other_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64()), ("spelled", pa.float64())]))
+    other_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
     partly = stored(rows.mapInArrow(run, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double, "
-                                         "others array<struct<word:binary,times:long,spelled:double>>"), "partly-scored")
+                                         "others array<struct<word:binary,times:long>>"), "partly-scored")
     count, tables = F.coalesce("n", F.lit(0)), F.coalesce("tables", F.lit(0.0))
-    own = (count - DISCOUNT * tables + model.rare_fresh * F.pow(F.lit(10.0), "spelled")) / (STRENGTH + model.rare_total)
+    own = (count - DISCOUNT * tables + model.rare_fresh) / (STRENGTH + model.rare_total)
     base = (count + ALPHA) / (model.total + ALPHA * (model.distinct + 1))
     joined = (partly.select("doc_id", F.inline("others")).join(words, "word", "left")
               .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(count > 0, F.col("times")).otherwise(0).alias("n_known"),
                       (F.col("times") * F.log10(base)).alias("base_score"),
-                      (F.col("times") * F.log10(F.greatest(own, F.lit(1e-300)))).alias("score")))
+                      (F.col("times") * F.log10(own)).alias("score")))
     return (partly.drop("others").unionByName(joined).groupBy("doc_id")
             .agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]))
 
