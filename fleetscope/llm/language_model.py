@@ -154,13 +154,25 @@ class Model:
         return np.log10((count + ALPHA) / (self.total + ALPHA * (self.distinct + 1)))
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT) -> list:
+    """The words with at least some count, set so that they are up to ``most``; the most frequent first."""
+    level = F.floor(8 * F.log2("n"))
+    short = counts.filter(F.length("word") <= MAX_FREQUENT_BYTES)
+    lowest, words = None, 0
+    for row in short.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        if (words := words + row["count"]) > most:
+            break
+        lowest = row["level"]
+    found = short.filter(level >= lowest).collect() if lowest is not None else []
+    return sorted(found, key=lambda r: (-r["n"], bytes(r["word"])))
+
+
 def train(training: DataFrame) -> Model:
     """Fit the model to all texts of ``training(text)``; without texts, all chances are even."""
     counts = stored(word_counts(training), "word-counts")
     ends = training.count()
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = (counts.filter(F.length("word") <= MAX_FREQUENT_BYTES).orderBy(F.desc("n"), "word").limit(FREQUENT)
-           .collect())
+    top = frequent_words(counts)
     common = {bytes(r["word"]): i + 2 for i, r in enumerate(top[:COMMON])}
     size = COMMON + 2
 
