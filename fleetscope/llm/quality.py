@@ -23,9 +23,11 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
 WINDOW = 5
 BUCKETS = 1 << 16
+# So many n-grams of the raw corpus are added to the trusted ones: with little trusted text, no n-gram counts as foreign.
+PRIOR_GRAMS = 100_000
 # Documents with fewer n-grams are pulled towards a ratio of zero.
 PRIOR_LENGTH = 50
-MIN_RATIO = -0.2
+MIN_RATIO = -0.5
 MAX_TRUSTED = 20_000
 
 
@@ -91,10 +93,9 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toPandas())
     counts = np.zeros((2, BUCKETS))
     counts[:, sums["bucket"]] = sums["raw"], sums["trusted"]
-    if not counts[1].any():
-        return np.zeros(BUCKETS)
-    shares = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
-    return np.log(shares[1] / shares[0])
+    raw = np.maximum(counts[0], 1) / max(counts[0].sum(), 1)
+    trusted_share = (counts[1] + PRIOR_GRAMS * raw) / (counts[1].sum() + PRIOR_GRAMS)
+    return np.log(trusted_share / raw)
 
 
 def likeness(coded: bytes, ratios: np.ndarray) -> float:

@@ -140,8 +140,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     groups = connected_components(links(distinct.select("bits"), radius))
     rooted = (distinct.join(groups.withColumnRenamed("vertex", "bits"), "bits", "left")
               .select("bits", "first", F.coalesce("component", "bits").alias("root")))
-    least = F.min("first").over(Window.partitionBy("root"))
-    return (marked.join(rooted.select("bits", least.alias("component_id")), "bits")
+    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
+    return (marked.join(named.select("bits", "component_id"), "bits")
             .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
