@@ -56,13 +56,17 @@ def whole_number(c: str | Column, max_value: int | None = None) -> Column:
     ok = col.isNotNull() & col.rlike(r"^[0-9]+$")
     if max_value is not None:
         as_dec = col.try_cast("decimal(38,0)")
-        ok = ok & (as_dec <= F.lit(str(max_value)).cast("decimal(38,0)"))
+        # a number too long for the decimal is NULL, and out of range
+        ok = ok & F.coalesce(as_dec <= F.lit(str(max_value)).cast("decimal(38,0)"), F.lit(False))
     return ok
 
 
 def parse_rfc3339(c: str | Column) -> Column:
-    """An RFC 3339 text with any UTC offset as a UTC instant; NULL if unparseable."""
-    col = _col(c)
+    """An RFC 3339 text with any UTC offset as a UTC instant; NULL if unparseable.
+
+    Digits after the microseconds are cut off.
+    """
+    col = F.regexp_replace(_col(c), r"(\.\d{6})\d{1,3}", "$1")
     with_frac = F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     no_frac = F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
     return F.coalesce(with_frac, no_frac)
