@@ -194,7 +194,8 @@ def test_licence_phrases_and_altered_notices(spark, docs, no_docs):
     assert [(s["label"], s["first_word"]) for s in found[11][1]] == [("mit", 0), ("mit", 4)]
     assert [(s["label"], s["first_word"]) for s in found[13][1]] == [("cc-by-nc", 0), ("apache-2", 3)]
     assert found[3] == (0, []) and found[9][0] == 3000
-    altered = "Permission is hereby granted, free of charge, to really any person obtaining a copy of this software and"
+    altered = ("Permission is hereby granted, free of charge, to really any person obtaining a copy of this software "
+               "and associated documentation files")
     row = licenses.find_licenses(spark.createDataFrame([(1, altered)], "doc_id long, text string")).first()
     assert {s["label"] for s in row["spans"]} == {"mit"} and not any(s["is_phrase"] for s in row["spans"])
     assert licenses.find_licenses(no_docs).count() == 0
