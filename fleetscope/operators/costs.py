@@ -53,17 +53,23 @@ LABEL_AUDIT_COLUMNS = [
 ]
 
 
-def machine_prices(instance_pricing: DataFrame) -> DataFrame:
+def price_keys(pricing: DataFrame, by: list[str]) -> list[str]:
+    """Those of the keys ``by`` that the price table has too, for prices that differ between runs."""
+    return [c for c in by if c in pricing.columns]
+
+
+def machine_prices(instance_pricing: DataFrame, by: list[str] = ()) -> DataFrame:
     """One price row per machine type (a duplicated type, which the uniqueness
     check reports, costs its highest price), so joining never repeats a VM."""
-    prices = instance_pricing.groupBy("machine_type").agg(
+    prices = instance_pricing.groupBy(*by, "machine_type").agg(
         F.max("price_per_hour_usd").alias("_hourly"), F.max("vcpu").alias("_vcpu"))
     return broadcast_if_small(prices)
 
 
-def disk_rates(disk_pricing: DataFrame) -> DataFrame:
+def disk_rates(disk_pricing: DataFrame, by: list[str] = ()) -> DataFrame:
     """One rate per disk type (highest if duplicated, as for machine prices)."""
-    rates = disk_pricing.groupBy(F.col("disk_type").alias("type")).agg(F.max("price_per_gib_month").alias("_rate"))
+    rates = disk_pricing.groupBy(*by, F.col("disk_type").alias("type")).agg(
+        F.max("price_per_gib_month").alias("_rate"))
     return broadcast_if_small(rates)
 
 
@@ -77,6 +83,15 @@ def snapshot_rate(snapshot_pricing: DataFrame) -> Column:
             .agg(F.max("price_per_gib_month")).scalar())
 
 
+def with_snapshot_rate(vms: DataFrame, snapshot_pricing: DataFrame, by: list[str]) -> DataFrame:
+    """``vms`` with the snapshot rate as ``_snap_rate``: one for all rows, or one for each value of ``by``."""
+    if not by:
+        return vms.withColumn("_snap_rate", snapshot_rate(snapshot_pricing))
+    rates = (snapshot_pricing.filter(F.col("resource_type") == "snapshot").groupBy(*by)
+             .agg(F.max("price_per_gib_month").alias("_snap_rate")))
+    return vms.join(broadcast_if_small(rates), by, "left")
+
+
 def sorted_list(values: Column) -> Column:
     """Distinct values sorted by code point and joined by ',', NULL if none."""
     return F.when(F.size(values) > 0, F.array_join(F.sort_array(values), ","))
@@ -99,7 +114,8 @@ def _label_bounds(prefix: str) -> list[Column]:
 
 def disk_aggregates(disks: DataFrame, disk_pricing: DataFrame, by: list[str] = ()) -> DataFrame:
     """Per owner key: disk types, names, count, capacity, cost and label bounds."""
-    d = attached_disks(disks).join(disk_rates(disk_pricing), "type", "left")
+    keys = price_keys(disk_pricing, by)
+    d = attached_disks(disks).join(disk_rates(disk_pricing, keys), [*keys, "type"], "left")
     typed = [F.coalesce(F.sum(F.when(F.col("type") == t, F.col("size_gb")).otherwise(F.lit(0))),
                         F.lit(0)).alias(name) for t, name in TYPED_CAPACITY]
     return d.groupBy(*by, *OWNER_KEY).agg(
@@ -172,6 +188,23 @@ def compat_snapshot_aggregates(disks: DataFrame, snapshots: DataFrame, by: list[
     )
 
 
+def compat_typed_capacity(instances: DataFrame, disks: DataFrame) -> DataFrame:
+    """Per VM, the distinct disk sizes of each type added up, with disks linked by name alone.
+
+    NULL where all linked disks are of the type and none has a size.
+    """
+    vms = vm_keys(instances).select("instance_id", "owner_name")
+    sizes = (compat_owned_disks(disks, vms.select("owner_name").distinct())
+             .select("owner_name", "type", "size_gb").distinct())
+    typed = [F.coalesce(F.sum(F.when(F.col("type") == t, F.col("size_gb"))),
+                        F.max(F.when(~F.col("type").eqNullSafe(F.lit(t)), F.lit(0)))).alias(name)
+             for t, name in TYPED_CAPACITY]
+    per_name = sizes.groupBy("owner_name").agg(F.lit(True).alias("_linked"), *typed)
+    return vms.join(per_name, "owner_name", "left").select("instance_id", *[
+        F.when(F.col("_linked"), F.col(name)).otherwise(F.lit(0)).cast("bigint").alias(name)
+        for _, name in TYPED_CAPACITY])
+
+
 def vm_wide(instances: DataFrame, disks: DataFrame, snapshots: DataFrame,
             instance_pricing: DataFrame, disk_pricing: DataFrame, snapshot_pricing: DataFrame,
             by: list[str] = (), compat: bool = False) -> DataFrame:
@@ -194,10 +227,11 @@ def vm_wide(instances: DataFrame, disks: DataFrame, snapshots: DataFrame,
         key = [*by, *OWNER_KEY]
     # Owner keys hold NULL parts only for children that link to nothing, so
     # plain equality (NULL never matches) is the link rule.
+    keys = price_keys(instance_pricing, by)
     joined = (vms.join(dagg, on=key, how="left")
               .join(sagg, on=key, how="left")
-              .join(machine_prices(instance_pricing), "machine_type", "left")
-              .withColumn("_snap_rate", snapshot_rate(snapshot_pricing)))
+              .join(machine_prices(instance_pricing, keys), [*keys, "machine_type"], "left"))
+    joined = with_snapshot_rate(joined, snapshot_pricing, price_keys(snapshot_pricing, by))
     snap_gib = gib("_snap_bytes")
     d_u = verdict(F.col("usage_label"), F.col("_d_u_min"), F.col("_d_u_max"))
     d_f = verdict(F.col("function_label"), F.col("_d_f_min"), F.col("_d_f_max"))
@@ -206,9 +240,8 @@ def vm_wide(instances: DataFrame, disks: DataFrame, snapshots: DataFrame,
     instance_cost = F.coalesce(F.col("_hourly") * F.lit(HOURS_PER_MONTH), F.lit(0)).cast("double")
     disk_cost = F.coalesce(F.col("_disk_cost"), F.lit(0)).cast("double")
     snap_cost = F.coalesce(snap_gib * F.col("_snap_rate").cast("double"), F.lit(0.0))
-    present = set(joined.columns)
-    typed = [(F.coalesce(F.col(name), F.lit(0)) if name in present else F.lit(0)).cast("bigint").alias(name)
-             for _, name in TYPED_CAPACITY]
+    typed = [] if compat else [F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+                               for _, name in TYPED_CAPACITY]
     wide = joined.select(
         *by,
         "project_id", "instance_id", F.col("name").alias("instance_name"), "status", "machine_type",

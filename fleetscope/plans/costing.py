@@ -34,6 +34,11 @@ def vm_details_compat(spark: SparkSession, base: str) -> DataFrame:
     return costs.vm_details(wide(spark, base, compat=True))
 
 
+def typed_capacity_compat(spark: SparkSession, base: str) -> DataFrame:
+    """Disk capacity per VM and disk type, with name-only links and equal sizes counted once."""
+    return costs.compat_typed_capacity(current(spark, base, INSTANCES), current(spark, base, DISKS))
+
+
 def disk_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Per current VM: attached disk types, names, count, capacity by type and cost."""
     return wide(spark, base).select(*costs.DISK_ROLLUP_COLUMNS)
@@ -294,6 +299,9 @@ def approx_disk_size_quantiles(spark: SparkSession, base: str, accuracy: int = 1
 # Reference SQL (DuckDB, over the raw tables) stating what each job returns.
 VM_DETAILS_SQL = f"WITH {VM_WIDE_CTES}\nSELECT {VM_DETAILS_SELECT} FROM vwide"
 VM_DETAILS_COMPAT_SQL = f"WITH {VM_COMPAT_CTES}\nSELECT {VM_DETAILS_SELECT} FROM vwide"
+TYPED_CAPACITY_COMPAT_SQL = f"WITH {LATEST_CTES}\nSELECT i.instance_id, " + ", ".join(
+    f"CAST(SUM(DISTINCT CASE WHEN d.type = '{t}' THEN d.size_gb ELSE 0 END) AS BIGINT) AS {name}"
+    for t, name in costs.TYPED_CAPACITY) + " FROM li i LEFT JOIN ld d ON d.attached_instance = i.name GROUP BY 1"
 DISK_ROLLUP_SQL = f"WITH {VM_WIDE_CTES}\nSELECT {', '.join(costs.DISK_ROLLUP_COLUMNS)} FROM vwide"
 SNAPSHOT_ROLLUP_SQL = f"WITH {VM_WIDE_CTES}\nSELECT {', '.join(costs.SNAPSHOT_ROLLUP_COLUMNS)} FROM vwide"
 LABEL_AUDIT_SQL = f"WITH {VM_WIDE_CTES}\nSELECT {', '.join(costs.LABEL_AUDIT_COLUMNS)} FROM vwide"

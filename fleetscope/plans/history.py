@@ -299,8 +299,17 @@ def orphan_log_compat(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_cost_trend(spark: SparkSession, base: str) -> DataFrame:
     """Monthly run-rate cost per project as it stood at the last run of each UTC day."""
-    grid = replay.day_end_runs(logs.read_snapshots(spark, base))
-    wide = replay_wide(spark, base, grid)
+    return daily_cost_trend_of(logs.read_instances(spark, base), logs.read_disks(spark, base),
+                               logs.read_snapshots(spark, base), logs.read_instance_pricing(spark, base),
+                               logs.read_disk_pricing(spark, base), logs.read_snapshot_pricing(spark, base))
+
+
+def daily_cost_trend_of(instance_log: DataFrame, disk_log: DataFrame, snapshot_log: DataFrame,
+                        instance_pricing: DataFrame, disk_pricing: DataFrame, snapshot_pricing: DataFrame,
+                        grid: DataFrame | None = None) -> DataFrame:
+    """The daily cost trend at the runs of ``grid`` (default: the snapshot log's last run of each day)."""
+    grid = replay.day_end_runs(snapshot_log) if grid is None else grid
+    wide = replay_wide_of(instance_log, disk_log, snapshot_log, instance_pricing, disk_pricing, snapshot_pricing, grid)
     per = wide.groupBy("run_idx", "project_id").agg(
         F.count(F.lit(1)).alias("vms"),
         F.count(F.when(F.col("status") == "RUNNING", 1)).alias("running_vms"),
@@ -309,7 +318,6 @@ def daily_cost_trend(spark: SparkSession, base: str) -> DataFrame:
             .select(F.to_date("as_of").alias("day"), "project_id", "as_of", "vms", "running_vms", "total_cost"))
 
 
-
 def vm_cost_changes(spark: SparkSession, base: str) -> DataFrame:
     """Each change of a VM's total monthly cost between consecutive change-log
     versions, split into machine, disk and snapshot deltas, for cost alerts."""

@@ -78,6 +78,13 @@ SNAPSHOT_PRICING = T.StructType([
     T.StructField("price_per_gib_month", PRICE),
 ])
 
+PRICE_CHANGES = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("item", T.StringType()),
+    T.StructField("price", PRICE),
+    T.StructField("valid_from", T.TimestampType()),
+])
+
 LANDED_PAGES = T.StructType([
     T.StructField("project_id", T.StringType()),
     T.StructField("kind", T.StringType()),

@@ -91,6 +91,10 @@ def read_snapshot_pricing(spark: SparkSession, base: str) -> DataFrame:
     return _reader(spark).schema(schemas.SNAPSHOT_PRICING).parquet(table_path(base, "snapshot_pricing"))
 
 
+def read_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    return _reader(spark).schema(schemas.PRICE_CHANGES).parquet(table_path(base, "price_changes"))
+
+
 def read_prices_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Price tables kept as header CSV files, read with declared types.
 
