@@ -203,14 +203,18 @@ def join_groups(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame
 
 
 def fleet_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Fleet size per project and zone: VMs, their disks and those disks' snapshots.
+    """Fleet size per project and zone: VMs, their disks and those disks' snapshots."""
+    return fleet_summary_of(*[current(spark, base, kind) for kind in (INSTANCES, DISKS, SNAPSHOTS)])
+
+
+def fleet_summary_of(instances: DataFrame, disks: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Fleet size per project and zone from the current state of the three resources.
 
     Disks and snapshots are counted once per id through the default links;
     the average weighs each VM once. A NULL zone is its own group.
     """
     from fleetscope.operators.links import OWNER_KEY, attached_disks, snapshots_by_owner, vm_keys
-    vms = vm_keys(current(spark, base, INSTANCES))
-    disks = current(spark, base, DISKS)
+    vms = vm_keys(instances)
     keys = vms.select(*OWNER_KEY).distinct()
     per_key = attached_disks(disks).groupBy(*OWNER_KEY).agg(F.count("disk_id").alias("_n"))
     per_vm = (vms.join(per_key, OWNER_KEY, "left")
@@ -219,7 +223,7 @@ def fleet_summary(spark: SparkSession, base: str) -> DataFrame:
                    F.avg(F.coalesce("_n", F.lit(0)).cast("double")).alias("avg_disks_per_instance")))
     disk_totals = (keys.join(per_key, OWNER_KEY).groupBy("project_id", "zone")
                    .agg(F.sum("_n").alias("total_disks")))
-    snap_totals = (snapshots_by_owner(disks, current(spark, base, SNAPSHOTS))
+    snap_totals = (snapshots_by_owner(disks, snapshots)
                    .join(keys, OWNER_KEY, "left_semi").groupBy("project_id", "zone")
                    .agg(F.count_distinct("snapshot_id").alias("total_snapshots")))
     out = per_vm
