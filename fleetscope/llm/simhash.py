@@ -146,9 +146,18 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with only the first document, by id, of each near-duplicate group; all columns stay."""
-    first = near_duplicates(docs, shingle, radius).filter(F.col("doc_id") == F.col("component_id"))
-    return docs.join(first.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with exactly one row of each near-duplicate group: the first by id; all columns stay.
+
+    Rows without an id come last in their group, and rows with the same id
+    count one by one, so a group of only such rows keeps one too.
+    """
+    # Numbers of rows are stored: a second run of the plan could give a row another one.
+    rows = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")),
+                  "numbered-documents")
+    place = F.struct(F.col("document.doc_id").isNull().alias("no_id"), "document.doc_id", "row")
+    first = (near_duplicates(rows.select(place.alias("doc_id"), "document.text"), shingle, radius)
+             .filter("doc_id.row = component_id.row").select("doc_id.row"))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

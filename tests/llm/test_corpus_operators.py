@@ -116,6 +116,13 @@ def test_fingerprint_groups_equal_all_pairs(spark, docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_each_group_keeps_exactly_one_row(spark):
+    other = "a quite different text about ships that cross the cold northern sea in winter with salt and iron"
+    rows = [(None, PROSE), (7, PROSE), (3, PROSE), (3, PROSE), (None, other), (None, other), (5, "x"), (5, "x")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == sorted([(PROSE, 3), (other, None), ("x", 5)])
+
+
 @pytest.mark.parametrize("large", [512, 1])
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
 def test_links_connect_what_all_pairs_connect(spark, radius, large):
