@@ -1,10 +1,12 @@
 """Toxicity by the nearest labelled examples.
 
-A text is described by the words, and beginnings of words, that labelled
-examples show to go with toxic texts. Its nearest examples by TF-IDF cosine
-vote, each by its similarity. The search is exact: examples stand in blocks,
-each block stores the greatest weight of every term, and a block is passed
-over only when these weights show that it can't hold a nearer example.
+A text is described by all its words and their beginnings. Each weighs by its
+rarity among all documents, and more the clearer the labelled examples show
+that it goes with toxic texts: an insult is a small part of a long text, and
+would be lost among the other words. The nearest examples by cosine vote; near
+ones count far more than distant ones. The search is exact: examples stand in
+blocks, each block stores the greatest weight of every common term, and a block
+is passed over only when these weights show that it can't hold a nearer example.
 """
 
 from __future__ import annotations
@@ -17,24 +19,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from fleetscope.llm.common import slices, stored, table, texts_of
 
 MAX_EXAMPLES = 10_000
-MAX_TERMS = 1_000
-MIN_EVIDENCE = 20.0  # G-squared with one degree of freedom
 PREFIXES = range(4, 9)
 NEIGHBOURS = 10
 BLOCK = 64
+COMMON = 1 / 8  # terms in this share of the examples are searched by blocks, the others by lists
+CLOSENESS = 3  # how fast votes fall off with the similarity relative to the nearest example's
 PRIOR_VOTES = 0.5
 TOXIC_FROM = 0.7
 MAX_CACHED = 500_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def terms_of(chunk: str) -> list[str]:
-    """The words of a lower-cased text, and their beginnings marked with a hyphen."""
-    return [term for word in LETTERS.findall(chunk)
+def terms_of(chunk: str) -> list[int]:
+    """Hashes of the words of a lower-cased text, and of their beginnings marked with a hyphen."""
+    return [xxh64_intdigest(term) >> 1 for word in LETTERS.findall(chunk)
             for term in (word, *[word[:n] + "-" for n in PREFIXES if n <= len(word)])]
 
 
@@ -45,44 +48,71 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPL
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def telling_terms(examples: DataFrame, most: int = MAX_TERMS) -> dict[str, float]:
-    """Terms that toxic examples have more often than chance allows, with their inverse document frequency."""
+def term_weights(docs: DataFrame, examples: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """The examples' terms in order, the weight of each, and that of a term seen in one document only.
+
+    A weight is the inverse document frequency over all of ``docs``, times one
+    plus the evidence (G-squared) that toxic examples have the term more often.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {0: Counter(), 1: Counter()}
         for batch in slices(batches):
             for text, toxic in zip(texts_of(batch), batch.column("toxic").to_pylist()):
-                found[toxic].update({t for word in set(LETTERS.findall(text.lower())) for t in terms_of(word)})
+                found[toxic].update({t for chunk in set(text.lower().split()) for t in terms_of(chunk)})
         terms = list(found[0] | found[1])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(terms, pa.string()), *[pa.array([found[k][t] for t in terms], pa.int64()) for k in (0, 1)]],
+            [pa.array(terms, pa.int64()), *[pa.array([found[k][t] for t in terms], pa.int64()) for k in (0, 1)]],
             ["term", "others", "toxic"])
 
     sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     n0, n1 = sizes.get(0, 0), sizes.get(1, 0)
     if not n0 or not n1:
-        return {}
-    counts = (examples.select("text", "toxic").mapInArrow(count, "term string, others long, toxic long")
-              .groupBy("term").agg(F.sum("others").alias("others"), F.sum("toxic").alias("toxic"))
-              .withColumn("rate", (F.col("others") + F.col("toxic")) / F.lit(n0 + n1)))
+        return np.empty(0, dtype=np.int64), np.empty(0), 1.0
+    counts = (examples.select("text", "toxic").mapInArrow(count, "term long, others long, toxic long")
+              .groupBy("term").agg(F.sum("others").alias("others"), F.sum("toxic").alias("toxic")).toArrow()
+              .sort_by("term"))
+    terms, others, toxic = counts["term"].to_numpy(), counts["others"].to_numpy(), counts["toxic"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = Vectors(shared.value, np.ones(len(shared.value)))
+        having, n_docs = np.zeros(len(vectors.idf) + 1, dtype=np.int64), 0
+        for batch in slices(batches):
+            for text in texts_of(batch):
+                having[vectors.of(text)[0]] += 1
+            n_docs += batch.num_rows
+        having[-1] = n_docs
+        some = np.flatnonzero(having)
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(having[some])], ["term", "n"])
+
+    sums = docs.select("text").mapInArrow(spread, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    having = np.zeros(len(terms) + 1)
+    having[sums["term"].to_numpy()] = sums["n"].to_numpy()
+    n_docs = max(having[-1], 1)
 
     def part(seen, expected):
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-300)), 0.0)
 
-    rate, others, toxic = F.col("rate"), F.col("others"), F.col("toxic")
+    rate = (others + toxic) / (n0 + n1)
     evidence = 2 * (part(toxic, n1 * rate) + part(others, n0 * rate)
                     + part(n1 - toxic, n1 * (1 - rate)) + part(n0 - others, n0 * (1 - rate)))
-    best = (counts.filter(toxic > n1 * rate).withColumn("evidence", evidence)
-            .filter(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(most))
-    return {r["term"]: 1 - float(np.log(r["rate"])) for r in best.collect()}
+    evidence = np.where(toxic > n1 * rate, np.maximum(evidence, 0), 0)
+    weights = (1 + np.log(n_docs / np.clip(having[:-1], 1, n_docs))) * (1 + evidence)
+    return terms, weights, 1 + float(np.log(n_docs))
 
 
 class Vectors:
-    """Turns texts into unit TF-IDF vectors over a fixed set of terms."""
+    """Turns texts into unit TF-IDF vectors.
 
-    def __init__(self, weights: dict[str, float]):
-        self.number = {term: i for i, term in enumerate(weights)}
-        self.idf = np.array(list(weights.values()))
+    Terms without a weight of their own lengthen a text's vector by ``other``
+    each. No example has them, so they aren't part of the result.
+    """
+
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, other: float = 1.0):
+        self.terms = terms
+        self.idf = weights
+        self.other = other
         self.known: dict[str, tuple[int, ...]] = {}
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -90,54 +120,91 @@ class Vectors:
         chunks = text.lower().split()
         if len(self.known) > MAX_CACHED:
             self.known.clear()
-        for chunk in set(chunks).difference(self.known):
-            self.known[chunk] = tuple([self.number[t] for t in terms_of(chunk) if t in self.number])
-        found = [t for terms in filter(None, map(self.known.__getitem__, chunks)) for t in terms]
+        new = {chunk: terms_of(chunk) for chunk in set(chunks).difference(self.known)}
+        hashes = np.array([t for terms in new.values() for t in terms], dtype=np.int64)
+        numbers = np.searchsorted(self.terms, hashes)
+        is_known = self.terms.take(numbers, mode="clip") == hashes if len(self.terms) else np.zeros(len(hashes), dtype=bool)
+        # Other terms get negative numbers, to be told apart within a text.
+        numbers, at = np.where(is_known, numbers, -1 - hashes).tolist(), 0
+        for chunk, terms in new.items():
+            self.known[chunk] = tuple(numbers[at:at + len(terms)])
+            at += len(terms)
+        found = [t for terms in map(self.known.__getitem__, chunks) for t in terms]
         terms, counts = np.unique(np.array(found, dtype=np.int64), return_counts=True)
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return terms, weights / np.sqrt(weights @ weights) if len(terms) else weights
+        weights, others = 1 + np.log(counts), int(np.searchsorted(terms, 0))
+        weights[:others] *= self.other
+        weights[others:] *= self.idf[terms[others:]]
+        length = np.sqrt(weights @ weights) if len(terms) else 1.0
+        return terms[others:], weights[others:] / length
 
 
 class BlockMaxIndex:
-    """Exact nearest examples by cosine, over blocks with the greatest weight of each term."""
+    """Exact nearest examples by cosine.
+
+    Rare terms have lists of their examples. Common terms have a table for each
+    block of examples, and their greatest weight in it.
+    """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], toxic: list[int], ids: list, n_terms: int):
-        silent = [y for (terms, _), y in zip(vectors, toxic) if not len(terms)]
-        #: The share of toxic texts among those without any of the terms.
-        self.base = (sum(silent) + 0.01) / (len(silent) + 1)
-        # Examples with the same heaviest term stand together, which keeps the blocks' bounds low.
-        rows = sorted((int(terms[weights.argmax()]), i) for i, (terms, weights) in enumerate(vectors) if len(terms))
-        self.toxic = np.array([toxic[i] for _, i in rows], dtype=np.int64)
-        self.ids = [ids[i] for _, i in rows]
-        self.weights = np.zeros((n_terms, -(-len(rows) // BLOCK) * BLOCK), dtype=np.float32)
-        for at, (_, i) in enumerate(rows):
-            self.weights[vectors[i][0], at] = vectors[i][1]
-        self.greatest = self.weights.reshape(n_terms, -1, BLOCK).max(axis=2) if rows else np.zeros((n_terms, 0))
+        #: The share of toxic examples.
+        self.base = (sum(toxic) + 0.01) / (len(toxic) + 1)
+        sizes = [len(terms) for terms, _ in vectors]
+        terms = np.concatenate([np.empty(0, np.int64), *[v[0] for v in vectors]])
+        values = np.concatenate([np.empty(0, np.float32), *[v[1] for v in vectors]]).astype(np.float32)
+        common = np.flatnonzero(np.bincount(terms, minlength=n_terms) >= max(1, COMMON * len(vectors)))
+        self.column = np.full(n_terms, -1, dtype=np.int32)
+        self.column[common] = np.arange(len(common))
+        # Examples with the same heaviest common term stand together, which keeps the blocks' bounds low.
+        heaviest = [int(t[np.where(self.column[t] >= 0, w, 0).argmax()]) if len(t) else -1 for t, w in vectors]
+        order = np.argsort(np.array(heaviest, dtype=np.int64), kind="stable")
+        self.toxic = np.array(toxic, dtype=np.int64)[order]
+        self.ids = [ids[i] for i in order]
+        place = np.empty(len(order), dtype=np.int32)
+        place[order] = np.arange(len(order))
+        rows, columns = np.repeat(place, sizes), self.column[terms]
+        self.weights = np.zeros((-(-len(order) // BLOCK), len(common), BLOCK), dtype=np.float32)
+        dense = columns >= 0
+        self.weights[rows[dense] // BLOCK, columns[dense], rows[dense] % BLOCK] = values[dense]
+        self.greatest = np.ascontiguousarray(self.weights.max(axis=2).T)
+        terms, rows, values = terms[~dense], rows[~dense], values[~dense]
+        by_term = np.argsort(terms, kind="stable")
+        self.rows, self.values = rows[by_term], values[by_term]
+        self.starts = np.append(0, np.cumsum(np.bincount(terms, minlength=n_terms)))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows of the nearest examples and their similarities, nearest first."""
-        bounds = weights @ self.greatest[terms]
-        rows, found = np.empty(0, dtype=np.int64), np.empty(0)
+        weights, columns = weights.astype(np.float32), self.column[terms]
+        rare, common = terms[columns < 0], columns[columns >= 0]
+        sizes = self.starts[rare + 1] - self.starts[rare]
+        at = np.repeat(self.starts[rare + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        shares = np.bincount(self.rows[at], np.repeat(weights[columns < 0], sizes) * self.values[at],
+                             minlength=len(self.weights) * BLOCK).reshape(-1, BLOCK)
+        weights = weights[columns >= 0]
+        bounds = shares.max(axis=1) + weights @ self.greatest[common] + 1e-6  # for rounding
+        rows, found, least = np.empty(0, dtype=np.int64), np.empty(0), 0.0
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) >= most and bounds[block] < found[most - 1]:
+            if bounds[block] < least:
                 break
-            start = block * BLOCK
-            here = weights @ self.weights[terms, start:start + BLOCK]
-            hits = np.flatnonzero(here > 0)
-            rows, found = np.append(rows, hits + start), np.append(found, here[hits])
-            order = np.lexsort((rows, -found))[:most]
-            rows, found = rows[order], found[order]
+            here = shares[block] + weights @ self.weights[block, common]
+            hits = np.flatnonzero((here > 0) & (here >= least))
+            if len(hits):
+                rows, found = np.append(rows, hits + block * BLOCK), np.append(found, here[hits])
+                order = np.lexsort((rows, -found))[:most]
+                rows, found = rows[order], found[order]
+                least = found[-1] if len(found) == most else 0.0
         return rows, found
 
     def score(self, terms: np.ndarray, weights: np.ndarray, most: int) -> tuple[float, list[dict]]:
         """Share of the votes for toxic, and the examples that cast them."""
-        if not len(terms):
+        if not len(terms) or not len(self.ids):
             return self.base, []
         rows, near = self.nearest(terms, weights, most)
-        votes = PRIOR_VOTES * self.base + float(near @ self.toxic[rows])
+        # The closer the nearest example, the less the general share has to say: a copy is judged as its original.
+        prior = PRIOR_VOTES * max(1 - near.max(initial=0.0), 1e-6)
+        cast = near * (near / near.max(initial=1e-9)) ** CLOSENESS
         evidence = [{"doc_id": self.ids[r], "similarity": float(s), "toxic": int(self.toxic[r])}
                     for r, s in zip(rows, near)]
-        return min(1.0, votes / (PRIOR_VOTES + float(near.sum()))), evidence
+        return min(1.0, (prior * self.base + float(cast @ self.toxic[rows])) / (prior + float(cast.sum()))), evidence
 
 
 def score_toxicity(docs: DataFrame, examples: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -145,33 +212,35 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, neighbours: int = NEIGH
 
     ``examples(doc_id, text, toxic)`` are the labelled texts, whose caller
     bounds them; see ``labelled_examples``. ``score`` is 0 to 1; ``predicted``
-    is 1 from 0.7 on; ``evidence`` lists the nearest examples. A text with none
-    of the telling terms, as a null or empty one, gets the share of toxic
-    examples among such texts. Without labelled examples of both kinds, that is
-    every text. An input column named ``toxicity`` is replaced.
+    is 1 from 0.7 on; ``evidence`` lists the nearest examples. A text that
+    shares no term with any example, as a null or empty one, gets the share of
+    toxic examples. Without labelled examples of both kinds, that is every text.
+    An input column named ``toxicity`` is replaced.
     """
     kept = stored(examples.select("doc_id", "text", F.col("toxic").cast("int")), "toxicity-examples")
-    weights = telling_terms(kept)
+    known = docs.sparkSession.sparkContext.broadcast(term_weights(docs, kept))
     rest = docs.drop("toxicity")
     id_type = kept.schema["doc_id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = Vectors(weights)
+        vectors = Vectors(*known.value)
         for batch in slices(batches):
             found = [vectors.of(t) for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"), pa.array([f[0] for f in found], pa.list_(pa.int64())),
-                 pa.array([f[1] for f in found], pa.list_(pa.float64()))], ["doc_id", "toxic", "terms", "weights"])
+                [batch.column("doc_id"), batch.column("toxic"), pa.array([f[0].astype(np.int32) for f in found], pa.list_(pa.int32())),
+                 pa.array([f[1].astype(np.float32) for f in found], pa.list_(pa.float32()))], ["doc_id", "toxic", "terms", "weights"])
 
-    described = (kept.mapInArrow(describe, f"doc_id {id_type}, toxic int, terms array<long>, weights array<double>")
-                 .orderBy("doc_id").collect())
-    index = BlockMaxIndex([(np.array(r["terms"], dtype=np.int64), np.array(r["weights"])) for r in described],
-                          [r["toxic"] for r in described], [r["doc_id"] for r in described], len(weights))
-    shared = docs.sparkSession.sparkContext.broadcast((weights, index))
+    described = (kept.mapInArrow(describe, f"doc_id {id_type}, toxic int, terms array<int>, weights array<float>")
+                 .toArrow().sort_by("doc_id"))
+    vectors = [(t.values.to_numpy(), w.values.to_numpy())
+               for t, w in zip(described["terms"], described["weights"])]
+    # The tasks build the index, which is larger than what it is made from.
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (vectors, described["toxic"].to_pylist(), described["doc_id"].to_pylist()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_terms, examples_index = shared.value
-        vectors = Vectors(known_terms)
+        vectors = Vectors(*known.value)
+        examples_index = BlockMaxIndex(*shared.value, len(vectors.terms))
         for batch in slices(batches):
             rows = []
             for text in texts_of(batch):

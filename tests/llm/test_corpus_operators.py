@@ -180,6 +180,19 @@ def test_toxic_texts_are_found_with_evidence(spark, docs, no_docs):
     assert toxicity.score_toxicity(docs, examples.limit(0)).filter("toxicity.predicted = 1").count() == 0
 
 
+def test_copy_of_a_toxic_example_with_a_rare_insult_is_toxic(spark):
+    # Made-up insults: one that many toxic examples have, and one that a single example has.
+    draw = random.Random(8)
+    texts = [" ".join(draw.choices(PROSE.split(), k=20)) + (" you grobnik" if i % 8 == 0 else "") for i in range(200)]
+    texts.append("nobody asked for the opinion of this miserable snarfel of a neighbour")
+    examples = spark.createDataFrame([(i, t, int(i % 8 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(900, texts[-1]), (901, "the boats"), (902, texts[1])], "doc_id long, text string")
+    found = by_id(toxicity.score_toxicity(asked, examples), "toxicity")
+    assert found[900][0]["predicted"] == 1 and found[900][0]["evidence"][0]["doc_id"] == 200
+    assert found[901][0]["predicted"] == 0 and 0 < found[901][0]["evidence"][0]["similarity"] < 0.95
+    assert found[902][0]["predicted"] == 0 and found[902][0]["evidence"][0]["doc_id"] == 1
+
+
 def test_block_bounds_lose_no_neighbour():
     draw = np.random.default_rng(4)
     vectors = []
