@@ -1,28 +1,23 @@
 """Language-model scores by hierarchical Pitman-Yor processes.
 
 The model gives a text's words one after another, each from a restaurant of
-the Chinese-restaurant process. Restaurants that belong to a context draw new
-dishes from the restaurant of the shorter context, down to even chances:
-
-- The most frequent words, the end of a text and one symbol for every other
-  word follow each other by bigrams: a restaurant per previous symbol, one
-  parent for all.
-- Which other word it is comes from one restaurant over all such words. Its
-  parent gives every known word, and the one that stands for all unknown
-  words, the same chance.
-
-How many tables each dish takes is sampled by Gibbs sweeps, and a probability
-is the average over the sampled seatings. A large number of equal customers is
-seated in growing groups, within which the chance of a new table is constant.
-
-The bigrams have a bounded number of symbols and are fitted on a table of
-counts; the words themselves stay in a Spark table, to which the texts' rarer
-words are joined.
+the Chinese-restaurant process that belongs to the word before. These
+restaurants draw new dishes from one restaurant without context, and that one
+from even chances for every known word, the end of a text, and one symbol for
+all unknown words.
+
+How many tables each dish takes is sampled by Gibbs sweeps. The last sweep
+seats the customers several times and keeps the average number of tables, from
+which the probabilities follow. A large number of equal customers is seated in
+growing groups, within which the chance of a new table is constant.
+
+All words have contexts and are contexts, so the counts of word pairs grow with
+the corpus. They stay in Spark tables, to which the texts' pairs are joined. In
+them a word is its 64-bit hash.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,14 +25,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from fleetscope.llm.common import slices, stored, table, texts_of
 
 DISCOUNT, STRENGTH = 0.6, 1.0
 BURN_IN, SAMPLES = 3, 5
-COMMON = 510  # words with bigrams of their own
-FREQUENT, MAX_FREQUENT_BYTES = 50_000, 40  # words whose counts are broadcast
-END, RARE = 0, 1
+END = 0  # stands before the first word and after the last
 ALPHA = 0.1
 
 
@@ -55,168 +49,114 @@ def new_tables(customers: np.ndarray, fresh: np.ndarray, random: np.random.Gener
     return tables
 
 
-def fit(counts: np.ndarray) -> np.ndarray:
-    """Average predictive probabilities from counts whose last axis is the symbol and whose others are its context.
-
-    The first axis is the farthest symbol, which the parent's context lacks.
-    """
-    order, symbols, random = counts.ndim, counts.shape[-1], np.random.default_rng(0)
-    customers, tables = {order: counts.astype(np.int64)}, {}
-    for level in range(order, 0, -1):
-        tables[level] = (customers[level] > 0).astype(np.int64)
-        customers[level - 1] = tables[level].sum(axis=0) if level > 1 else None
-
-    def fresh_weight(level: int) -> np.ndarray:
-        return STRENGTH + DISCOUNT * tables[level].sum(axis=-1, keepdims=True)
-
-    def predictive() -> dict[int, np.ndarray]:
-        chances = {0: np.full(symbols, 1 / symbols)}
-        for level in range(1, order + 1):
-            total = customers[level].sum(axis=-1, keepdims=True)
-            own = np.maximum(customers[level] - DISCOUNT * tables[level], 0)
-            chances[level] = (own + fresh_weight(level) * chances[level - 1]) / (STRENGTH + total)
-        return chances
-
-    average = np.zeros(counts.shape)
-    for sweep in range(BURN_IN + SAMPLES):
-        chances = predictive()
-        for level in range(order, 0, -1):
-            taken = np.nonzero(customers[level])
-            weight = (fresh_weight(level) * chances[level - 1])[taken]
-            tables[level][...] = 0
-            tables[level][taken] = new_tables(customers[level][taken], weight, random)
-            if level > 1:
-                customers[level - 1] = tables[level].sum(axis=0)
-        if sweep >= BURN_IN:
-            average += predictive()[order] / SAMPLES
-    return average
-
-
 def words_of(text: str) -> list[bytes]:
     """A text's words, with A-Z lower-cased."""
     return text.encode().lower().split()
 
 
-def word_counts(training: DataFrame) -> DataFrame:
-    """``(word, n)`` over all texts of ``training``."""
+def pairs_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct pairs of neighbours: the text's place, the word before, the word, and how often."""
+    symbols, ends = [END], [0]
+    for text in texts:
+        symbols += [xxh64_intdigest(word) >> 1 for word in words_of(text)]
+        symbols.append(END)
+        ends.append(len(symbols) - 1)
+    row = np.array(symbols, dtype=np.int64)
+    before, word, place = row[:-1], row[1:], np.repeat(np.arange(len(texts)), np.diff(ends))
+    mixed = (before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ word.view(np.uint64)
+    order = np.lexsort((mixed, place))
+    new = np.append(True, (np.diff(place[order]) != 0) | (mixed[order][1:] != mixed[order][:-1]))[:len(order)]
+    first = np.flatnonzero(new)
+    at = order[first]
+    return place[at], before[at], word[at], np.diff(np.append(first, len(order)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
 
-        def flush() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()),
-                                                pa.array(list(counts.values()), pa.int64())], ["word", "n"])
-            counts.clear()
-            return batch
+def pair_counts(training: DataFrame) -> DataFrame:
+    """``(before, word, n)`` over all texts of ``training``."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            for text in texts_of(batch):
-                counts.update(words_of(text))
-            if len(counts) > 500_000:
-                yield flush()
-        yield flush()
+            _, before, word, n = pairs_of(texts_of(batch))
+            yield pa.RecordBatch.from_arrays([pa.array(before), pa.array(word), pa.array(n)], ["before", "word", "n"])
 
-    return training.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (training.select("text").mapInArrow(run, "before long, word long, n long")
+            .groupBy("before", "word").agg(F.sum("n").alias("n")))
 
 
-def summed(rows: DataFrame, function, size: int) -> np.ndarray:
-    """Sums of the arrays that ``function`` makes of each task's batches, as one array of ``size`` numbers."""
+def seated(rows: DataFrame, samples: int, seed: int) -> DataFrame:
+    """``rows(.., n, fresh)`` with ``tables``, the average number over ``samples`` seatings, in place of ``fresh``."""
+    names = [c for c in rows.columns if c != "fresh"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.int64)
-        for batch in slices(batches, 4096):
-            keys, counts = function(batch)
-            np.add.at(total, keys, counts)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["key", "n"])
+        for batch in slices(batches, 65_536):
+            n, fresh = (batch.column(c).to_numpy() for c in ("n", "fresh"))
+            random = np.random.default_rng([seed, int(n.sum()), len(n)])
+            tables = np.mean([new_tables(n, fresh, random) for _ in range(samples)], axis=0)
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], pa.array(tables)], [*names, "tables"])
 
-    found = rows.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(size, dtype=np.int64)
-    total[found["key"]] = found["n"]
-    return total
+    types = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in names)
+    return rows.mapInArrow(run, f"{types}, tables double")
 
 
 @dataclass
 class Model:
-    """A fitted model: the words' table, and what is small enough to broadcast."""
+    """A fitted model. Its tables have a row for each pair, context and word of the training texts."""
 
-    words: DataFrame  # word, n, tables: the average number of tables the word takes
+    pairs: DataFrame  # before, word, own: customers less the discount of their tables
+    contexts: DataFrame  # before, fresh: weight of a word from the parent, customers
+    words: DataFrame  # word, count, chance: without context
+    unknown: float  # chance of an unknown word without context
     total: int  # training tokens with the ends of texts
     distinct: int
-    end_count: int
-    frequent: dict[bytes, tuple[int, int, float]]  # count, symbol, log10 of its choice among rarer words
-    bigrams: np.ndarray  # log10 by previous and next symbol
-    rare_total: int
-    rare_fresh: float  # weight of a word from the parent
-
-    def base_log(self, count):
-        """log10 of a token's share by its count, smoothed."""
-        return np.log10((count + ALPHA) / (self.total + ALPHA * (self.distinct + 1)))
-
-
-def frequent_words(counts: DataFrame, most: int = FREQUENT) -> list:
-    """The words with at least some count, set so that they are up to ``most``; the most frequent first."""
-    level = F.floor(8 * F.log2("n"))
-    short = counts.filter(F.length("word") <= MAX_FREQUENT_BYTES)
-    lowest, words = None, 0
-    for row in short.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        if (words := words + row["count"]) > most:
-            break
-        lowest = row["level"]
-    found = short.filter(level >= lowest).collect() if lowest is not None else []
-    return sorted(found, key=lambda r: (-r["n"], bytes(r["word"])))
 
 
 def train(training: DataFrame) -> Model:
     """Fit the model to all texts of ``training(text)``; without texts, all chances are even."""
-    counts = stored(word_counts(training), "word-counts")
-    ends = training.count()
-    sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = frequent_words(counts)
-    common = {bytes(r["word"]): i + 2 for i, r in enumerate(top[:COMMON])}
-    size = COMMON + 2
-
-    def pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        symbols = [END]
-        for text in texts_of(batch):
-            symbols += [common.get(w, RARE) for w in words_of(text)]
-            symbols.append(END)
-        row = np.array(symbols)
-        return np.unique(row[:-1] * size + row[1:], return_counts=True)
-
-    bigrams = np.log10(fit(summed(training.select("text"), pairs, size * size).reshape(size, size)))
-    known = training.sparkSession.createDataFrame([(bytearray(w),) for w in common], "word binary")
-    rare = counts.join(F.broadcast(known), "word", "left_anti")
-    rare_sums = rare.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    seats = float(rare_sums[1])
-
-    def seat(fresh: float, seed: int):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, 16_384):
-                n = batch.column("n").to_numpy()
-                random = np.random.default_rng([seed, int(n.sum()), len(n)])
-                tables = np.mean([new_tables(n, np.full(len(n), fresh), random) for _ in range(SAMPLES)], axis=0)
-                yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(tables)],
-                                                 ["word", "n", "tables"])
-        return run
-
-    # One sweep with a table for each word to start from, then the one that is kept.
-    for sweep in range(2):
-        fresh = (STRENGTH + DISCOUNT * seats) / (rare_sums[1] + 1)
-        seated = stored(rare.select("word", "n").mapInArrow(seat(fresh, sweep), "word binary, n long, tables double"),
-                        "seated-words")
-        seats = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    rare_fresh = (STRENGTH + DISCOUNT * seats) / (rare_sums[1] + 1)
-    model = Model(seated, int(sums[0]) + ends, int(sums[1]) + (ends > 0), ends, {}, bigrams,
-                  int(rare_sums[0]), rare_fresh)
-    frequent = training.sparkSession.createDataFrame([(r["word"],) for r in top[COMMON:]], "word binary")
-    tables = {bytes(r["word"]): r["tables"] for r in seated.join(F.broadcast(frequent), "word").collect()}
-    for r in top:
-        word = bytes(r["word"])
-        share = 1.0 if word in common else (
-            (r["n"] - DISCOUNT * tables[word] + rare_fresh) / (STRENGTH + model.rare_total))
-        model.frequent[word] = (r["n"], common.get(word, RARE), float(np.log10(share)))
-    return model
+    counts = stored(pair_counts(training), "pair-counts")
+    # A pair seen once has one table whatever is sampled; only the others are seated anew.
+    many = counts.filter("n > 1")
+    first = {side: stored(counts.groupBy(side).agg(F.sum("n").alias("count"), F.count_if(F.col("n") == 1).alias("single"),
+                                                   F.count("*").cast("double").alias("tables")), f"pairs-by-{side}")
+             for side in ("before", "word")}
+    total, distinct = first["word"].agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    even = 1 / (max(distinct, 1) + 1)
+
+    def parent(customers: DataFrame, samples: int, seed: int, seats: float) -> tuple[DataFrame, float, float]:
+        """Chances without context from ``customers(word, count, tables)``, the number of tables taken, and an unknown word's chance."""
+        rows = customers.select("word", "count", F.col("tables").alias("customers"), F.round("tables").cast("long").alias("n"),
+                                F.lit((STRENGTH + DISCOUNT * seats) * even).alias("fresh"))
+        taken = stored(seated(rows, samples, seed), "seated-words")
+        seats, guests = taken.agg(F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum("customers"), F.lit(0.0))).first()
+        unknown = (STRENGTH + DISCOUNT * seats) * even / (STRENGTH + guests)
+        chance = (F.col("customers") - DISCOUNT * F.col("tables")) / (STRENGTH + guests) + unknown
+        return taken.select("word", "count", chance.alias("chance")), seats, unknown
+
+    contexts = first["before"]
+    words, seats, unknown = parent(first["word"], 1, 0, float(distinct))
+    for sweep in range(1, BURN_IN + 2):
+        samples = SAMPLES if sweep > BURN_IN else 1
+        fresh = (STRENGTH + DISCOUNT * F.col("tables")) * F.col("chance")
+        pairs = stored(seated(many.join(contexts.select("before", "tables"), "before").join(words.select("word", "chance"), "word")
+                              .select("before", "word", "n", fresh.alias("fresh")), samples, sweep), "seated-pairs")
+        contexts, customers = (
+            stored(first[side].join(pairs.groupBy(side).agg(F.sum("tables").alias("more")), side, "left")
+                   .select(side, "count", (F.col("single") + F.coalesce("more", F.lit(0.0))).alias("tables")), f"tables-by-{side}")
+            for side in ("before", "word"))
+        words, seats, unknown = parent(customers, samples, sweep, seats)
+    once = counts.filter("n = 1").select("before", "word", F.lit(1 - DISCOUNT).alias("own"))
+    return Model(pairs.select("before", "word", (F.col("n") - DISCOUNT * F.col("tables")).alias("own")).unionByName(once),
+                 contexts.select("before", (STRENGTH + DISCOUNT * F.col("tables")).alias("fresh"), F.col("count").alias("customers")),
+                 words, unknown, int(total), int(distinct))
+
+
+def pair_chances(pairs: DataFrame, model: Model) -> DataFrame:
+    """``pairs(before, word, ..)`` with ``chance``, that of the word after the one before, and the word's ``count``."""
+    alone = F.coalesce("chance", F.lit(model.unknown))
+    chance = ((F.coalesce("own", F.lit(0.0)) + F.coalesce("fresh", F.lit(STRENGTH)) * alone)
+              / (STRENGTH + F.coalesce("customers", F.lit(0))))
+    return (pairs.join(model.pairs, ["before", "word"], "left").join(model.contexts, "before", "left")
+            .join(model.words, "word", "left")
+            .select(*pairs.columns, chance.alias("chance"), F.coalesce("count", F.lit(0)).alias("count")))
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -227,45 +167,21 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     it is all that a null, empty or blank text has. Rows with the same id add up.
     Other columns are ignored.
     """
-    spark, words = docs.sparkSession, model.words
-    model.words = None
-    shared = spark.sparkContext.broadcast(model)
-    model.words = words
     rows = docs.select("doc_id", "text")
-    id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        frequent, end = m.frequent, (m.end_count, END, 0.0)
-        for batch in slices(batches, 256):
-            found = []
-            for text in texts_of(batch):
-                tokens = words_of(text)
-                entries = [frequent.get(w) for w in tokens]
-                others = Counter(w for w, e in zip(tokens, entries) if e is None)
-                seen = np.array([e or (0, RARE, 0.0) for e in entries] + [end])
-                symbols = seen[:, 1].astype(np.int64)
-                score = m.bigrams[np.append(END, symbols[:-1]), symbols].sum() + seen[:, 2].sum()
-                counts = seen[np.append([e is not None for e in entries], True).astype(bool), 0]
-                found.append((len(symbols), int((counts > 0).sum()), float(m.base_log(counts).sum()), float(score), others))
-            others = [[{"word": w, "times": n} for w, n in f[4].items()] for f in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *[pa.array([f[i] for f in found], t) for i, t in enumerate(
-                    (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], pa.array(others, other_type)],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "others"])
-
-    other_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
-    partly = stored(rows.mapInArrow(run, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double, "
-                                         "others array<struct<word:binary,times:long>>"), "partly-scored")
-    count, tables = F.coalesce("n", F.lit(0)), F.coalesce("tables", F.lit(0.0))
-    own = (count - DISCOUNT * tables + model.rare_fresh) / (STRENGTH + model.rare_total)
-    base = (count + ALPHA) / (model.total + ALPHA * (model.distinct + 1))
-    joined = (partly.select("doc_id", F.inline("others")).join(words, "word", "left")
-              .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(count > 0, F.col("times")).otherwise(0).alias("n_known"),
-                      (F.col("times") * F.log10(base)).alias("base_score"),
-                      (F.col("times") * F.log10(own)).alias("score")))
-    return (partly.drop("others").unionByName(joined).groupBy("doc_id")
-            .agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]))
+        for batch in slices(batches):
+            place, before, word, n = pairs_of(texts_of(batch))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(place)), pa.array(before), pa.array(word),
+                                              pa.array(n)], ["doc_id", "before", "word", "times"])
+
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    pairs = rows.mapInArrow(run, f"doc_id {id_type}, before long, word long, times long")
+    base = (F.col("count") + ALPHA) / (model.total + ALPHA * (model.distinct + 1))
+    return (pair_chances(pairs, model).groupBy("doc_id")
+            .agg(F.sum("times").alias("n_tokens"), F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("n_known"),
+                 F.sum(F.col("times") * F.log10(base)).alias("base_score"),
+                 F.sum(F.col("times") * F.log10("chance")).alias("score")))
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -222,8 +223,12 @@ def test_licence_phrases_and_altered_notices(spark, docs, no_docs):
 
 
 def test_language_model_is_a_distribution_and_beats_word_counts(spark, docs, no_docs):
-    counts = np.random.default_rng(1).poisson(2, (6, 6))
-    assert np.allclose(language_model.fit(counts).sum(axis=-1), 1)
+    draw = random.Random(1)
+    varied = language_model.train(spark.createDataFrame([(" ".join(draw.choices("abcdef", k=40)),) for _ in range(9)], "text string"))
+    symbols = varied.words.select("word").unionByName(spark.createDataFrame([(1,)], "word long"))  # 1: an unknown word
+    pairs = symbols.select(F.col("word").alias("before")).crossJoin(symbols)
+    sums = language_model.pair_chances(pairs, varied).groupBy("before").agg(F.sum("chance").alias("sum")).collect()
+    assert len(sums) == 8 and np.allclose([r["sum"] for r in sums], 1)
     training = spark.createDataFrame([(i, PROSE) for i in range(20)], "doc_id long, text string")
     scored = by_id(language_model.score_texts(docs, language_model.train(training)), "n_tokens", "n_known", "base_score", "score")
     assert scored[3][:2] == scored[4][:2] == (1, 1) and scored[0][3] > scored[0][2]
@@ -233,6 +238,15 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark, docs, no_
     assert all(s[1] == 0 for s in by_id(language_model.score_texts(docs, empty), "n_tokens", "n_known").values())
 
 
+def test_rarer_words_have_contexts_too(spark):
+    # Made-up words, more than a small table of frequent ones could hold.
+    texts = [(i, f"left{i} right{i}") for i in range(700)]
+    training = spark.createDataFrame(texts * 3, "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "left650 right650"), (2, "left650 right651")], "doc_id long, text string")
+    scored = by_id(language_model.score_texts(asked, language_model.train(training)), "score")
+    assert scored[1][0] > scored[2][0] + 1
+
+
 def test_neighbours_reach_the_exact_ones(spark):
     draw = np.random.default_rng(2)
     rows = [(i, [float(x) for x in draw.normal(size=8).astype(np.float32)]) for i in range(600)]
