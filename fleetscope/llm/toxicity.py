@@ -7,6 +7,7 @@ would be lost among the other words. The nearest examples by cosine vote; near
 ones count far more than distant ones. The search is exact: examples stand in
 blocks, each block stores the greatest weight of every common term, and a block
 is passed over only when these weights show that it can't hold a nearer example.
+What a vote share means is read off the examples themselves, each judged by the others.
 """
 
 from __future__ import annotations
@@ -23,22 +24,33 @@ from xxhash import xxh64_intdigest
 
 from fleetscope.llm.common import slices, stored, table, texts_of
 
-MAX_EXAMPLES = 10_000
-PREFIXES = range(4, 9)
+MAX_EXAMPLES = 3_000
+PREFIXES = (4, 6)
 NEIGHBOURS = 10
 BLOCK = 64
 COMMON = 1 / 8  # terms in this share of the examples are searched by blocks, the others by lists
+TOGETHER = 128  # texts searched at once
 CLOSENESS = 3  # how fast votes fall off with the similarity relative to the nearest example's
 PRIOR_VOTES = 0.5
 TOXIC_FROM = 0.7
-MAX_CACHED = 500_000
+MAX_CACHED = 2_000_000  # letters of the words whose terms a worker keeps
+NO_TERM = -(2**63)
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def terms_of(chunk: str) -> list[int]:
-    """Hashes of the words of a lower-cased text, and of their beginnings marked with a hyphen."""
-    return [xxh64_intdigest(term) >> 1 for word in LETTERS.findall(chunk)
-            for term in (word, *[word[:n] + "-" for n in PREFIXES if n <= len(word)])]
+def terms_of(words: list[str]) -> np.ndarray:
+    """For each lower-case word a row of hashes: of the word and of its beginnings, marked with a hyphen.
+
+    ``NO_TERM`` stands for beginnings longer than the word.
+    """
+    found = [xxh64_intdigest(term) >> 1 if term else NO_TERM for word in words
+             for term in (word, *[word[:n] + "-" if n <= len(word) else "" for n in PREFIXES])]
+    return np.array(found, dtype=np.int64).reshape(len(words), 1 + len(PREFIXES))
+
+
+def words_of(text: str) -> list[str]:
+    """A text's words in lower case."""
+    return LETTERS.findall(text.lower())
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> DataFrame:
@@ -59,8 +71,8 @@ def term_weights(docs: DataFrame, examples: DataFrame) -> tuple[np.ndarray, np.n
         found = {0: Counter(), 1: Counter()}
         for batch in slices(batches):
             for text, toxic in zip(texts_of(batch), batch.column("toxic").to_pylist()):
-                found[toxic].update({t for chunk in set(text.lower().split()) for t in terms_of(chunk)})
-        terms = list(found[0] | found[1])
+                found[toxic].update(np.unique(terms_of(list(set(words_of(text))))).tolist())
+        terms = list((found[0] | found[1]).keys() - {NO_TERM})
         yield pa.RecordBatch.from_arrays(
             [pa.array(terms, pa.int64()), *[pa.array([found[k][t] for t in terms], pa.int64()) for k in (0, 1)]],
             ["term", "others", "toxic"])
@@ -73,14 +85,15 @@ def term_weights(docs: DataFrame, examples: DataFrame) -> tuple[np.ndarray, np.n
               .groupBy("term").agg(F.sum("others").alias("others"), F.sum("toxic").alias("toxic")).toArrow()
               .sort_by("term"))
     terms, others, toxic = counts["term"].to_numpy(), counts["others"].to_numpy(), counts["toxic"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    shared = docs.sparkSession.sparkContext.broadcast(Vectors(terms, np.ones(len(terms))))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = Vectors(shared.value, np.ones(len(shared.value)))
+        vectors = shared.value
         having, n_docs = np.zeros(len(vectors.idf) + 1, dtype=np.int64), 0
         for batch in slices(batches):
             for text in texts_of(batch):
-                having[vectors.of(text)[0]] += 1
+                numbers = np.unique(vectors.rows(list(set(words_of(text)))))
+                having[numbers[np.searchsorted(numbers, 0):]] += 1
             n_docs += batch.num_rows
         having[-1] = n_docs
         some = np.flatnonzero(having)
@@ -106,43 +119,63 @@ class Vectors:
     """Turns texts into unit TF-IDF vectors.
 
     Terms without a weight of their own lengthen a text's vector by ``other``
-    each. No example has them, so they aren't part of the result.
+    each. No example has them, so they aren't part of the result. The terms of
+    words seen before are kept, which a broadcast object does between tasks.
     """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, other: float = 1.0):
         self.terms = terms
         self.idf = weights
         self.other = other
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, int] = {}
+        self.table = np.empty((0, 1 + len(PREFIXES)), dtype=np.int64)
+        self.letters = 0
+
+    def rows(self, words: list[str]) -> np.ndarray:
+        """A row for each word: its terms' numbers; terms without a weight are told apart by negative numbers."""
+        if self.letters > MAX_CACHED:
+            self.known, self.letters = {}, 0
+        if new := [word for word in words if word not in self.known]:
+            hashes, start = terms_of(new), len(self.known)
+            numbers = np.searchsorted(self.terms, hashes)
+            has_weight = (self.terms.take(numbers, mode="clip") == hashes) if len(self.terms) else np.zeros(hashes.shape, bool)
+            if start + len(new) > len(self.table):
+                self.table = np.resize(self.table[:start], (2 * (start + len(new)), hashes.shape[1]))
+            self.table[start:start + len(new)] = np.where(has_weight, numbers, np.where(hashes == NO_TERM, NO_TERM, -1 - hashes))
+            self.known.update(zip(new, range(start, start + len(new))))
+            self.letters += sum(map(len, new))
+        return self.table[[self.known[word] for word in words]]
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights; both empty if the text has none of the terms."""
-        chunks = text.lower().split()
-        if len(self.known) > MAX_CACHED:
-            self.known.clear()
-        new = {chunk: terms_of(chunk) for chunk in set(chunks).difference(self.known)}
-        hashes = np.array([t for terms in new.values() for t in terms], dtype=np.int64)
-        numbers = np.searchsorted(self.terms, hashes)
-        is_known = self.terms.take(numbers, mode="clip") == hashes if len(self.terms) else np.zeros(len(hashes), dtype=bool)
-        # Other terms get negative numbers, to be told apart within a text.
-        numbers, at = np.where(is_known, numbers, -1 - hashes).tolist(), 0
-        for chunk, terms in new.items():
-            self.known[chunk] = tuple(numbers[at:at + len(terms)])
-            at += len(terms)
-        found = [t for terms in map(self.known.__getitem__, chunks) for t in terms]
-        terms, counts = np.unique(np.array(found, dtype=np.int64), return_counts=True)
-        weights, others = 1 + np.log(counts), int(np.searchsorted(terms, 0))
-        weights[:others] *= self.other
+        words = Counter(words_of(text))
+        if not words:
+            return np.empty(0, dtype=np.int64), np.empty(0)
+        found = self.rows(list(words))
+        counts = np.repeat(np.fromiter(words.values(), np.int64, len(words)), found.shape[1])
+        order = np.argsort(found, axis=None)
+        found = found.ravel()[order]
+        first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        terms, weights = found[first], 1 + np.log(np.add.reduceat(counts[order], first))
+        others = int(np.searchsorted(terms, 0))
+        weights[:others] *= self.other * (terms[:others] != NO_TERM)
         weights[others:] *= self.idf[terms[others:]]
-        length = np.sqrt(weights @ weights) if len(terms) else 1.0
+        length = np.sqrt(weights @ weights)
         return terms[others:], weights[others:] / length
 
 
+def entries(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several runs in a flat array, given where each begins and its size."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class BlockMaxIndex:
-    """Exact nearest examples by cosine.
+    """Exact nearest examples by cosine, for many texts at once.
 
     Rare terms have lists of their examples. Common terms have a table for each
-    block of examples, and their greatest weight in it.
+    block of examples, and their greatest weight in it. The lists are read
+    first. A block is looked at only for texts to which these weights, added to
+    what the lists gave, leave room for a nearer example.
     """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], toxic: list[int], ids: list, n_terms: int):
@@ -161,6 +194,8 @@ class BlockMaxIndex:
         self.ids = [ids[i] for i in order]
         place = np.empty(len(order), dtype=np.int32)
         place[order] = np.arange(len(order))
+        self.place = place
+        self.levels, self.rates = np.array([0.0, 1.0]), np.array([0.0, 1.0])
         rows, columns = np.repeat(place, sizes), self.column[terms]
         self.weights = np.zeros((-(-len(order) // BLOCK), len(common), BLOCK), dtype=np.float32)
         dense = columns >= 0
@@ -169,42 +204,82 @@ class BlockMaxIndex:
         terms, rows, values = terms[~dense], rows[~dense], values[~dense]
         by_term = np.argsort(terms, kind="stable")
         self.rows, self.values = rows[by_term], values[by_term]
-        self.starts = np.append(0, np.cumsum(np.bincount(terms, minlength=n_terms)))
+        self.starts = np.append(0, np.cumsum(np.bincount(terms, minlength=n_terms))).astype(np.int32)
+
+    def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]], most: int) -> np.ndarray:
+        """A row for each text: its similarity to every example that may be among the ``most`` nearest, else less."""
+        width = len(self.weights) * BLOCK
+        texts = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])
+        terms = np.concatenate([terms for terms, _ in vectors])
+        weights = np.concatenate([weights for _, weights in vectors]).astype(np.float32)
+        columns = self.column[terms]
+        rare = columns < 0
+        sizes = self.starts[terms[rare] + 1] - self.starts[terms[rare]]
+        at = entries(self.starts[terms[rare]], sizes)
+        found = np.bincount(np.repeat(texts[rare] * width, sizes) + self.rows[at],
+                            np.repeat(weights[rare], sizes) * self.values[at], len(vectors) * width)
+        found = found.astype(np.float32).reshape(len(vectors), len(self.weights), BLOCK)
+        common = np.zeros((len(vectors), len(self.greatest)), dtype=np.float32)
+        common[texts[~rare], columns[~rare]] = weights[~rare]
+        bounds = found.max(axis=2) + common @ self.greatest + 1e-5  # for rounding
+        flat = found.reshape(len(vectors), width)
+        least = np.partition(flat, -most, axis=1)[:, -most] if most < width else np.zeros(len(vectors))
+        for block in range(len(self.weights)):
+            some = np.flatnonzero(bounds[:, block] >= least)
+            found[some, block] += common[some] @ self.weights[block]
+        return flat
+
+    def nearest_of(self, vectors: list[tuple[np.ndarray, np.ndarray]], most: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text the rows of its nearest examples and their similarities, nearest first."""
+        if not self.ids or not vectors:
+            return [(np.empty(0, dtype=np.int64), np.empty(0))] * len(vectors)
+        found, out = self.similarities(vectors, most), []
+        least = np.partition(found, -most, axis=1)[:, -most] if most < found.shape[1] else np.zeros(len(found))
+        for near, limit in zip(found, least):
+            rows = np.flatnonzero((near >= limit) & (near > 0))
+            rows = rows[np.lexsort((rows, -near[rows]))][:most]
+            out.append((rows, near[rows].astype(float)))
+        return out
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of the nearest examples and their similarities, nearest first."""
-        weights, columns = weights.astype(np.float32), self.column[terms]
-        rare, common = terms[columns < 0], columns[columns >= 0]
-        sizes = self.starts[rare + 1] - self.starts[rare]
-        at = np.repeat(self.starts[rare + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        shares = np.bincount(self.rows[at], np.repeat(weights[columns < 0], sizes) * self.values[at],
-                             minlength=len(self.weights) * BLOCK).reshape(-1, BLOCK)
-        weights = weights[columns >= 0]
-        bounds = shares.max(axis=1) + weights @ self.greatest[common] + 1e-6  # for rounding
-        rows, found, least = np.empty(0, dtype=np.int64), np.empty(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] < least:
-                break
-            here = shares[block] + weights @ self.weights[block, common]
-            hits = np.flatnonzero((here > 0) & (here >= least))
-            if len(hits):
-                rows, found = np.append(rows, hits + block * BLOCK), np.append(found, here[hits])
-                order = np.lexsort((rows, -found))[:most]
-                rows, found = rows[order], found[order]
-                least = found[-1] if len(found) == most else 0.0
-        return rows, found
-
-    def score(self, terms: np.ndarray, weights: np.ndarray, most: int) -> tuple[float, list[dict]]:
-        """Share of the votes for toxic, and the examples that cast them."""
-        if not len(terms) or not len(self.ids):
-            return self.base, []
-        rows, near = self.nearest(terms, weights, most)
+        """Rows of one text's nearest examples and their similarities, nearest first."""
+        return self.nearest_of([(terms, weights)], most)[0]
+
+    def share(self, rows: np.ndarray, near: np.ndarray) -> float:
+        """Share of the votes for toxic that a text's nearest examples cast."""
+        if not len(rows):
+            return self.base
         # The closer the nearest example, the less the general share has to say: a copy is judged as its original.
-        prior = PRIOR_VOTES * max(1 - near.max(initial=0.0), 1e-6)
-        cast = near * (near / near.max(initial=1e-9)) ** CLOSENESS
-        evidence = [{"doc_id": self.ids[r], "similarity": float(s), "toxic": int(self.toxic[r])}
-                    for r, s in zip(rows, near)]
-        return min(1.0, (prior * self.base + float(cast @ self.toxic[rows])) / (prior + float(cast.sum()))), evidence
+        prior = PRIOR_VOTES * max(1 - near[0], 1e-6)
+        cast = near * (near / near[0]) ** CLOSENESS
+        return min(1.0, (prior * self.base + float(cast @ self.toxic[rows])) / (prior + float(cast.sum())))
+
+    def calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]], most: int) -> None:
+        """Learn which share of toxic texts stands behind a share of votes, from the examples judged without themselves.
+
+        The rates rise with the votes: neighbouring levels that don't are merged.
+        """
+        votes = np.empty(len(vectors))
+        for start in range(0, len(vectors), TOGETHER):
+            for i, (rows, near) in enumerate(self.nearest_of(vectors[start:start + TOGETHER], most + 1), start):
+                others = rows != self.place[i]
+                votes[i] = self.share(rows[others][:most], near[others][:most])
+        merged: list[list[float]] = []  # sum of votes, toxic examples, examples
+        for level, toxic in sorted(zip(votes.tolist(), self.toxic[self.place].tolist())):
+            merged.append([level, toxic, 1])
+            while len(merged) > 1 and merged[-2][1] * merged[-1][2] >= merged[-1][1] * merged[-2][2]:
+                last = merged.pop()
+                merged[-1] = [a + b for a, b in zip(merged[-1], last)]
+        sums, toxic, n = np.array(merged).T
+        self.levels, self.rates = sums / n, np.maximum.accumulate((toxic + PRIOR_VOTES * self.base) / (n + PRIOR_VOTES))
+
+    def score(self, rows: np.ndarray, near: np.ndarray) -> float:
+        """How likely a text with these nearest examples is toxic."""
+        return float(np.interp(self.share(rows, near), self.levels, self.rates)) if len(rows) else self.base
+
+    def evidence(self, rows: np.ndarray, near: np.ndarray) -> list[dict]:
+        """The examples that voted."""
+        return [{"doc_id": self.ids[r], "similarity": float(s), "toxic": int(self.toxic[r])} for r, s in zip(rows, near)]
 
 
 def score_toxicity(docs: DataFrame, examples: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -218,12 +293,13 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, neighbours: int = NEIGH
     An input column named ``toxicity`` is replaced.
     """
     kept = stored(examples.select("doc_id", "text", F.col("toxic").cast("int")), "toxicity-examples")
-    known = docs.sparkSession.sparkContext.broadcast(term_weights(docs, kept))
+    weights = term_weights(docs, kept)
+    known = docs.sparkSession.sparkContext.broadcast(Vectors(*weights))
     rest = docs.drop("toxicity")
     id_type = kept.schema["doc_id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = Vectors(*known.value)
+        vectors = known.value
         for batch in slices(batches):
             found = [vectors.of(t) for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays(
@@ -234,18 +310,17 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, neighbours: int = NEIGH
                  .toArrow().sort_by("doc_id"))
     vectors = [(t.values.to_numpy(), w.values.to_numpy())
                for t, w in zip(described["terms"], described["weights"])]
-    # The tasks build the index, which is larger than what it is made from.
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (vectors, described["toxic"].to_pylist(), described["doc_id"].to_pylist()))
+    examples_index = BlockMaxIndex(vectors, described["toxic"].to_pylist(), described["doc_id"].to_pylist(), len(weights[0]))
+    if vectors:
+        examples_index.calibrate(vectors, neighbours)
+    shared = docs.sparkSession.sparkContext.broadcast(examples_index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = Vectors(*known.value)
-        examples_index = BlockMaxIndex(*shared.value, len(vectors.terms))
-        for batch in slices(batches):
-            rows = []
-            for text in texts_of(batch):
-                score, evidence = examples_index.score(*vectors.of(text), neighbours)
-                rows.append({"score": score, "predicted": int(score >= TOXIC_FROM), "evidence": evidence})
+        vectors, nearest = known.value, shared.value
+        for batch in slices(batches, TOGETHER):
+            found = [(nearest.score(*near), nearest.evidence(*near))
+                     for near in nearest.nearest_of([vectors.of(text) for text in texts_of(batch)], neighbours)]
+            rows = [{"score": score, "predicted": int(score >= TOXIC_FROM), "evidence": evidence} for score, evidence in found]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, arrow_type)],
                                              [*batch.schema.names, "toxicity"])
 

@@ -194,6 +194,36 @@ def test_copy_of_a_toxic_example_with_a_rare_insult_is_toxic(spark):
     assert found[902][0]["predicted"] == 0 and found[902][0]["evidence"][0]["doc_id"] == 1
 
 
+def test_scores_equal_a_plain_computation(spark):
+    # Made-up words; repeated rows and a very long text among them.
+    draw = random.Random(2)
+    words = ["".join(draw.choices("aeiklmnorst", k=draw.randint(2, 8))) for _ in range(300)]
+    texts = [" ".join(draw.choices(words, k=30)) + (" grobnik" if i % 5 == 0 else "") for i in range(150)]
+    examples = spark.createDataFrame([(i, t, int(i % 5 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    asked = [*texts[:3], texts[0], " ".join(draw.choices(words, k=20_000)), *[" ".join(draw.choices(words, k=9)) for _ in range(40)]]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+
+    def terms(text):
+        return Counter(t for w in text.lower().split() for t in (w, *[w[:n] + "-" for n in toxicity.PREFIXES if n <= len(w)]))
+
+    hashes, weights, other = toxicity.term_weights(docs, examples)
+    known = dict(zip(hashes.tolist(), weights))
+    number = {t: int(toxicity.xxh64_intdigest(t) >> 1) for text in [*texts, *asked] for t in terms(text)}
+
+    def vector(text):
+        found = {t: (1 + np.log(n)) * known.get(number[t], other) for t, n in terms(text).items()}
+        length = np.sqrt(sum(w * w for w in found.values()))
+        return {t: w / length for t, w in found.items()}
+
+    vectors = [vector(t) for t in texts]
+    found = by_id(toxicity.score_toxicity(docs, examples), "toxicity")
+    for i, text in enumerate(asked):
+        own = vector(text)
+        near = sorted((sum(w * v.get(t, 0) for t, w in own.items()) for v in vectors), reverse=True)[:toxicity.NEIGHBOURS]
+        assert np.allclose([e["similarity"] for e in found[i][0]["evidence"]], near, atol=1e-4)
+    assert found[0] == found[3] and found[0][0]["predicted"] == 1 and found[1][0]["predicted"] == 0
+
+
 def test_block_bounds_lose_no_neighbour():
     draw = np.random.default_rng(4)
     vectors = []
@@ -289,6 +319,22 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
     assert corpus_pipeline.run(spark, base).groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= 1024
 
 
+def test_pipeline_keeps_odd_rows_and_clashing_columns(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    names = ["quality_rules", "toxicity", "token_ids", "length"]
+    docs = spark.read.parquet(f"{base}/documents.parquet").selectExpr("*", *[f"'own' as {n}" for n in names])
+    odd = docs.limit(3).selectExpr("cast(null as bigint) as doc_id", *docs.columns[1:])
+    some = docs.unionByName(docs.limit(5)).unionByName(odd).unionByName(odd.withColumn("text", F.lit(None).cast("string")))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        some = stage(spark, some, base)
+        assert some.columns == docs.columns and some.count() > 0
+        assert some.select(*names).distinct().collect() == [("own",) * 4]
+        assert stage(spark, docs.limit(0), base).count() == 0
+    packed = corpus_pipeline.packed_sequences(spark, some, base)
+    assert packed.filter("length * 4 != octet_length(token_ids)").count() == 0 < packed.count()
+    assert corpus_pipeline.packed_sequences(spark, docs.limit(0), base).count() == 0
+
+
 def test_document_encodings_digest_ids_and_text(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
