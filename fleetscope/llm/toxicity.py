@@ -28,8 +28,8 @@ MAX_EXAMPLES = 3_000
 PREFIXES = (4, 6)
 NEIGHBOURS = 10
 BLOCK = 64
-COMMON = 1 / 8  # terms in this share of the examples are searched by blocks, the others by lists
-TOGETHER = 128  # texts searched at once
+COMMON = 1 / 16  # terms in this share of the examples are searched by blocks, the others by lists
+TOGETHER = 256  # texts searched at once
 CLOSENESS = 3  # how fast votes fall off with the similarity relative to the nearest example's
 PRIOR_VOTES = 0.5
 TOXIC_FROM = 0.7
@@ -135,7 +135,9 @@ class Vectors:
         """A row for each word: its terms' numbers; terms without a weight are told apart by negative numbers."""
         if self.letters > MAX_CACHED:
             self.known, self.letters = {}, 0
-        if new := [word for word in words if word not in self.known]:
+        places = list(map(self.known.get, words))
+        if None in places:
+            new = [word for word, place in zip(words, places) if place is None]
             hashes, start = terms_of(new), len(self.known)
             numbers = np.searchsorted(self.terms, hashes)
             has_weight = (self.terms.take(numbers, mode="clip") == hashes) if len(self.terms) else np.zeros(hashes.shape, bool)
@@ -144,7 +146,8 @@ class Vectors:
             self.table[start:start + len(new)] = np.where(has_weight, numbers, np.where(hashes == NO_TERM, NO_TERM, -1 - hashes))
             self.known.update(zip(new, range(start, start + len(new))))
             self.letters += sum(map(len, new))
-        return self.table[[self.known[word] for word in words]]
+            places = list(map(self.known.get, words))
+        return self.table[places]
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights; both empty if the text has none of the terms."""
