@@ -32,6 +32,12 @@ SNAPSHOTS = LogKind("snapshots", "snapshot_data_import", "snapshot_id", schemas.
 LOG_KINDS = (INSTANCES, DISKS, SNAPSHOTS)
 
 
+def wide_schema(kind: LogKind) -> T.StructType:
+    """A log's columns with ids wide enough for those of landed pages."""
+    return T.StructType([T.StructField(f.name, schemas.INGEST_ID if f.name == kind.id_col else f.dataType)
+                         for f in kind.schema.fields])
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
