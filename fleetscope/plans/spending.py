@@ -122,8 +122,11 @@ def hourly_charges(log: DataFrame, kind: LogKind, changes: DataFrame) -> DataFra
     }[kind.kind]
     prices = changes.filter(F.col("kind") == priced).groupBy(F.col("item").alias("_item")).agg(
         F.collect_list(F.struct("valid_from", "price")).alias("_prices"))
-    charged = (newest.withColumn("_item", item).join(broadcast_if_small(prices), "_item", "left")
-               .withColumn("_cost", F.coalesce(amount * _price_at("ingested_at"), F.lit(0.0))))
+    if kind is SNAPSHOTS:  # all have one price item, which would make no join key
+        priced_rows = newest.withColumn("_prices", prices.filter(F.col("_item") == item).select("_prices").scalar())
+    else:
+        priced_rows = newest.withColumn("_item", item).join(broadcast_if_small(prices), "_item", "left")
+    charged = priced_rows.withColumn("_cost", F.coalesce(amount * _price_at("ingested_at"), F.lit(0.0)))
     loose = is_unattached("attached_instance") if kind is DISKS else F.lit(False)
     sums = charged.groupBy("project_id", "hour").agg(
         F.sum("_cost").alias("cost"), F.sum(F.when(loose, F.col("_cost")).otherwise(0.0)).alias("unattached"))
