@@ -35,7 +35,7 @@ PRIOR_VOTES = 0.5
 TOXIC_FROM = 0.7
 MAX_CACHED = 2_000_000  # letters of the words whose terms a worker keeps
 NO_TERM = -(2**63)
-LETTERS = re.compile(r"[^\W\d_]+")
+WORDS = re.compile(r"\w+")
 
 
 def terms_of(words: list[str]) -> np.ndarray:
@@ -50,7 +50,7 @@ def terms_of(words: list[str]) -> np.ndarray:
 
 def words_of(text: str) -> list[str]:
     """A text's words in lower case."""
-    return LETTERS.findall(text.lower())
+    return WORDS.findall(text.lower())
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> DataFrame:
@@ -169,7 +169,7 @@ class Vectors:
 
 def entries(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The places of several runs in a flat array, given where each begins and its size."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    return np.repeat((starts - np.cumsum(sizes) + sizes).astype(np.int32), sizes) + np.arange(sizes.sum(), dtype=np.int32)
 
 
 class BlockMaxIndex:
@@ -219,7 +219,7 @@ class BlockMaxIndex:
         rare = columns < 0
         sizes = self.starts[terms[rare] + 1] - self.starts[terms[rare]]
         at = entries(self.starts[terms[rare]], sizes)
-        found = np.bincount(np.repeat(texts[rare] * width, sizes) + self.rows[at],
+        found = np.bincount(np.repeat((texts[rare] * width).astype(np.int32), sizes) + self.rows[at],
                             np.repeat(weights[rare], sizes) * self.values[at], len(vectors) * width)
         found = found.astype(np.float32).reshape(len(vectors), len(self.weights), BLOCK)
         common = np.zeros((len(vectors), len(self.greatest)), dtype=np.float32)
