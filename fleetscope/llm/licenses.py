@@ -21,16 +21,24 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Openings of notices, found in altered copies too; at most 66 words each.
+# Passages of notices, found in altered copies too.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files": "mit",
     "licensed under the apache license version 2 0 the license you may not use this file except in compliance with "
     "the license": "apache-2",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed "
+    "on an as is basis": "apache-2",
     "licensed under the gnu general public license": "gpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+    "license as published by the free software foundation": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+    "disclaimer": "bsd",
     "licensed under a creative commons attribution noncommercial": "cc-by-nc",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted": "isc",
 }
 RUN = 3
 DRIFT = 2  # how far apart merged diagonals may be
@@ -72,15 +80,16 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
                     F.posexplode_outer(F.expr(word_runs("words"))).alias("place", "run")))
     votes = (runs.join(F.broadcast(at), "run", "left")
              .withColumn("diagonal", F.col("place") - F.col("at"))
-             .groupBy("doc_id", "template", "label", "is_phrase", "n_runs", "diagonal")
-             .agg(F.max("n_words").alias("n_words"), F.expr("bit_or(shiftleft(1L, at))").alias("found")))
-    nearby = Window.partitionBy("doc_id", "template").orderBy("diagonal").rangeBetween(-DRIFT, DRIFT)
-    merged = F.when(F.col("is_phrase"), F.col("found")).otherwise(F.expr("bit_or(found)").over(nearby))
-    span = F.struct("diagonal", "label", "is_phrase", "coverage")
+             .groupBy("doc_id", "template", "label", "is_phrase", "n_runs", "diagonal", "at")
+             .agg(F.max("n_words").alias("n_words")))
+    diagonals = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    alone, merged = (F.size(F.collect_set("at").over(diagonals.rangeBetween(-d, d))) for d in (0, DRIFT))
+    found = F.when(F.col("is_phrase"), alone).otherwise(merged)
+    span = F.struct("diagonal", "label", "is_phrase", "coverage", "template")
     verified = F.when(F.col("coverage") >= F.when(F.col("is_phrase"), 1.0).otherwise(MIN_COVERAGE), span)
-    return (votes.withColumn("coverage", F.bit_count(merged) / F.col("n_runs"))
+    return (votes.withColumn("coverage", found / F.col("n_runs"))
             .groupBy("doc_id")
-            .agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_list(verified)).alias("spans"),
+            .agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_set(verified)).alias("spans"),
                  F.coalesce(F.max("coverage"), F.lit(0.0)).alias("coverage"))
             .withColumn("spans", F.expr("transform(spans, s -> named_struct('label', s.label, 'is_phrase', "
                                         "s.is_phrase, 'first_word', cast(s.diagonal as long), "

@@ -1,11 +1,14 @@
 """Approximate nearest neighbours by inner product, over sharded graphs.
 
-Vectors are dealt over shards of bounded size. In each shard, greedy searches
-propose neighbours for every vector, and relaxed pruning keeps those that no
-kept neighbour is much nearer to, so a few edges lead in all directions. A
-query walks each shard's graph with a beam of its best candidates. For the
-graph's distances, vectors get one more component that makes them equally
-long; the nearest by distance is then the one with the largest inner product.
+Vectors are dealt over shards. In each shard, greedy searches propose
+neighbours for every vector, and relaxed pruning keeps those that no kept
+neighbour is much nearer to, so a few edges lead in all directions. These edges
+follow the vectors' directions alone. A query walks each shard's graph with a
+beam of its best candidates by inner product, so lengths count, and starts at
+the longest vectors too.
+
+Shards grow with the square root of the table, and so does their number: the
+work of a query grows much slower than the table.
 
 Equal vectors stand in a graph once, with as many of their ids as a result can
 hold.
@@ -25,20 +28,25 @@ from pyspark.sql import functions as F
 from fleetscope.llm.common import slices, stored, table
 
 NEIGHBOURS = 20
-SHARD = 4096
+MIN_SHARD = 4096
+SHARD_GROWTH = 32  # vectors in a shard for each unit of the square root of their number
 QUERY_BLOCK = 512
+BATCH = 256
+MAX_MARKS = 1 << 26  # points marked as seen at once, over all queries of a batch
 DEGREE = 32
 BUILD_BEAM = 32
-SEARCH_BEAM = 96
+SEARCH_BEAM = 128
+STARTS = 16
+LONGEST = 32  # one in so many vectors, the longest ones, is a start too
 RELAXATION = 1.2
 STEP = 4  # candidates whose edges a search follows at once
 
 
 def beam_search(points: np.ndarray, edges: np.ndarray, starts: np.ndarray, queries: np.ndarray,
                 width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``width`` best points found for each query, nearest first, with squared distances.
+    """The ``width`` points with the largest inner products found for each query, best first, with those products negated.
 
-    Missing results are -1 at an infinite distance.
+    Missing results are -1 at infinity.
     """
     n, rows = len(queries), np.arange(len(queries))[:, None]
     seen = np.zeros((n, len(points) + 1), dtype=bool)
@@ -50,8 +58,7 @@ def beam_search(points: np.ndarray, edges: np.ndarray, starts: np.ndarray, queri
     while True:
         new = ~seen[rows, fresh]
         seen[rows, fresh] = True
-        away = points[fresh] - queries[:, None, :]
-        distance = np.where(new, np.einsum("qkd,qkd->qk", away, away), np.inf).astype(np.float32)
+        distance = np.where(new, -(points[fresh] @ queries[:, :, None])[:, :, 0], np.inf).astype(np.float32)
         found, far = np.hstack([found, np.where(new, fresh, -1)]), np.hstack([far, distance])
         followed = np.hstack([followed, ~new])
         order = np.argsort(far, axis=1, kind="stable")[:, :width]
@@ -103,23 +110,43 @@ def with_reverse(points: np.ndarray, edges: np.ndarray, relaxation: float) -> np
                       for at in range(0, len(points), 256)])
 
 
+def batch_size(points: int) -> int:
+    """How many searches over so many points run at once."""
+    return max(1, min(BATCH, MAX_MARKS // points))
+
+
 def build_graph(vectors: np.ndarray) -> dict:
-    """The graph of a shard's vectors: equally long points, edges (-1: none) and where searches start."""
-    norms = np.einsum("kd,kd->k", vectors, vectors)
-    points = np.hstack([vectors, np.sqrt(norms.max() - norms)[:, None]]).astype(np.float32)
+    """The graph of a shard's vectors, none of them zero: edges (-1: none) and where searches start."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
+    points = (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
     n, random = len(points), np.random.default_rng(0)
     edges = random.integers(0, n, (n, DEGREE))
-    centre = points - points.mean(axis=0)
-    starts = np.append(np.einsum("kd,kd->k", centre, centre).argmin(), random.choice(n, min(n, 15), replace=False))
-    starts = np.unique(starts)
+    central = (points @ points.mean(axis=0)).argmax()
+    starts = np.unique(np.append(central, random.choice(n, min(n, STARTS - 1), replace=False)))
+    size = batch_size(n)
     for relaxation in (1.0, RELAXATION):
         order = random.permutation(n)
-        for at in range(0, n, 256):
-            batch = order[at:at + 256]
+        for at in range(0, n, size):
+            batch = order[at:at + size]
             found, _ = beam_search(points, edges, starts, points[batch], BUILD_BEAM)
             edges[batch] = prune(points, batch, np.hstack([found, edges[batch]]), relaxation)
         edges = with_reverse(points, edges, relaxation)
-    return {"points": points, "edges": edges.astype(np.int32), "starts": starts}
+    longest = np.argsort(-np.linalg.norm(comparable(vectors), axis=1), kind="stable")[:n // LONGEST + 1]
+    return {"vectors": vectors, "edges": edges.astype(np.int32), "starts": np.union1d(starts, longest)}
+
+
+def comparable(vectors: np.ndarray) -> np.ndarray:
+    """The vectors on a common scale that 32 bits can hold."""
+    return (vectors / np.abs(vectors).max().astype(np.float64)).astype(np.float32)
+
+
+def walk(graph: dict, queries: np.ndarray, width: int) -> np.ndarray:
+    """The places of the ``width`` vectors with the largest inner products found for each query (-1: none)."""
+    points, size = comparable(graph["vectors"]), batch_size(len(graph["vectors"]))
+    # a query's own length doesn't change the order
+    aimed = (queries / np.abs(queries).max(axis=1, keepdims=True).astype(np.float64)).astype(np.float32)
+    return np.vstack([beam_search(points, graph["edges"], graph["starts"], aimed[at:at + size], width)[0]
+                      for at in range(0, len(aimed), size)])
 
 
 def usable(column: str) -> str:
@@ -128,20 +155,22 @@ def usable(column: str) -> str:
             f"abs(x) < double('infinity')) and exists({column}, x -> x <> 0)")
 
 
-def build_index(vectors: DataFrame, most: int = NEIGHBOURS, shard: int = SHARD) -> DataFrame:
+def build_index(vectors: DataFrame, most: int = NEIGHBOURS, shard: int | None = None) -> DataFrame:
     """One row ``(dimension, shard, graph)`` for each shard of ``vectors(vec_id, embedding)``.
 
-    Every usable vector is indexed. A graph serves searches for up to ``most`` neighbours.
+    Every usable vector with an id is indexed; repeated rows count once. A
+    graph serves searches for up to ``most`` neighbours. ``shard`` is about how
+    many vectors share a graph; by default it follows their number.
     """
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     distinct = stored(vectors.select("vec_id", "embedding").filter(usable("embedding")).filter("vec_id is not null")
-                      .withColumn("copy", copy).filter(F.col("copy") <= most + 1)
-                      .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "vectors")
-    shards = -(-distinct.count() // shard) or 1
+                      .withColumn("place", place).filter(F.col("place") <= most + 1)
+                      .groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")), "vectors")
+    total = distinct.count()
+    shards = -(-total // (shard or max(MIN_SHARD, int(SHARD_GROWTH * total ** 0.5)))) or 1
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        found = np.stack(rows["embedding"].to_list()).astype(np.float64)
-        graph = build_graph(found) | {"vectors": found.astype(np.float32), "ids": rows["ids"].to_list()}
+        graph = build_graph(np.stack(rows["embedding"].to_list())) | {"ids": rows["ids"].to_list()}
         return pd.DataFrame({"dimension": [key[0]], "shard": [key[1]], "graph": [pickle.dumps(graph)]})
 
     dealt = distinct.withColumn("dimension", F.size("embedding")).withColumn(
@@ -155,10 +184,13 @@ def search(index: DataFrame, queries: DataFrame, most: int = NEIGHBOURS) -> Data
 
     Returns ``(query_id, rank, vec_id, score)`` with ranks from 1, ties to the
     smaller id. A query doesn't find the vector with its own id, nor vectors
-    of another dimension; unusable queries find nothing.
+    of another dimension; unusable queries find nothing. Of queries with the
+    same id, the one with the least vector is asked; an id that has several
+    vectors is found once, by its best. Without queries or vectors the result
+    is empty.
     """
-    asked = (queries.select("vec_id", "embedding").filter(usable("embedding")).dropDuplicates(["vec_id"])
-             .withColumn("dimension", F.size("embedding")))
+    asked = (queries.select("vec_id", "embedding").filter(usable("embedding")).groupBy("vec_id")
+             .agg(F.min("embedding").alias("embedding")).withColumn("dimension", F.size("embedding")))
     blocks = -(-asked.count() // QUERY_BLOCK) or 1
     asked = (asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
              .groupBy("dimension", "block").agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries")))
@@ -172,17 +204,14 @@ def search(index: DataFrame, queries: DataFrame, most: int = NEIGHBOURS) -> Data
             asked_here = batch.column("queries")[0].values
             own = asked_here.field("vec_id").to_pylist()
             vectors = np.stack(asked_here.field("embedding").to_numpy(zero_copy_only=False)).astype(np.float64)
-            # the added component is zero; the length of a query doesn't change the order
-            unit = vectors / np.sqrt(np.einsum("kd,kd->k", vectors, vectors))[:, None]
-            reach = np.sqrt((graph["points"][:1].astype(np.float64) ** 2).sum())
-            aimed = np.hstack([unit * reach, np.zeros((len(unit), 1))]).astype(np.float32)
-            found, _ = beam_search(graph["points"], graph["edges"], graph["starts"], aimed, max(SEARCH_BEAM, 2 * most))
             query_ids, vec_ids, scores = [], [], []
-            for row, query in enumerate(own):
-                hits = found[row][found[row] >= 0]
-                products = (graph["vectors"][hits].astype(np.float64) * vectors[row]).sum(axis=1)
-                results = sorted((-float(p), int(i)) for p, h in zip(products, hits) for i in graph["ids"][h]
-                                 if i != query)[:most]
+            for query, vector, found in zip(own, vectors, walk(graph, vectors, max(SEARCH_BEAM, 2 * most))):
+                hits, best = found[found >= 0], {}
+                for product, hit in zip((graph["vectors"][hits].astype(np.float64) * vector).sum(axis=1), hits):
+                    for i in graph["ids"][hit]:
+                        if i != query:
+                            best[int(i)] = max(float(product), best.get(int(i), -np.inf))
+                results = sorted((-product, i) for i, product in best.items())[:most]
                 query_ids += [query] * len(results)
                 scores += [-p for p, _ in results]
                 vec_ids += [i for _, i in results]
@@ -191,6 +220,7 @@ def search(index: DataFrame, queries: DataFrame, most: int = NEIGHBOURS) -> Data
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (pairs.select("queries", "graph").mapInArrow(run, "query_id long, vec_id long, score double")
+            .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", rank).filter(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score"))
 
 

@@ -23,8 +23,9 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
 WINDOW = 5
 BUCKETS = 1 << 16
-# So many n-grams of the raw corpus are added to the trusted ones: with little trusted text, no n-gram counts as foreign.
-PRIOR_GRAMS = 100_000
+# The raw corpus makes up this share of the trusted n-grams. An n-gram foreign to trusted text has the log ratio of this
+# share, however much trusted text there is; that text should hold every language and kind of document to be kept.
+PRIOR_SHARE = 0.05
 # Documents with fewer n-grams are pulled towards a ratio of zero.
 PRIOR_LENGTH = 50
 MIN_RATIO = -0.5
@@ -94,8 +95,9 @@ def gram_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     counts = np.zeros((2, BUCKETS))
     counts[:, sums["bucket"]] = sums["raw"], sums["trusted"]
     raw = np.maximum(counts[0], 1) / max(counts[0].sum(), 1)
-    trusted_share = (counts[1] + PRIOR_GRAMS * raw) / (counts[1].sum() + PRIOR_GRAMS)
-    return np.log(trusted_share / raw)
+    if not counts[1].any():
+        return np.zeros(BUCKETS)
+    return np.log((1 - PRIOR_SHARE) * counts[1] / counts[1].sum() / raw + PRIOR_SHARE)
 
 
 def likeness(coded: bytes, ratios: np.ndarray) -> float:

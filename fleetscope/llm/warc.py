@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from fleetscope.llm.common import slices
 
 UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
+TAG = re.compile(r"</?([a-z!?][^\s>/]*)[^>]*>", re.I)
+TITLE, TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title\s*>", re.I)
 LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|aside|main|title"
-                   r"|blockquote|pre|form|option|dd|dt|dl)\b[^>]*>", re.I)
-TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
+BREAKS = set("p div br hr li ul ol tr table h1 h2 h3 h4 h5 h6 section article header footer nav aside main title "
+             "blockquote pre form option dd dt dl".split())
 RECORD = ("record_type string, record_id string, refers_to string, target_uri string, date string, "
           "content_type string, source_headers string, source_digest string, block_digest string, "
           "content_length long, block string")
@@ -39,24 +39,38 @@ def digest(content: bytes) -> str:
     return "sha1:" + b32encode(sha1(content).digest()).decode()
 
 
+def marked_up(page: str) -> tuple[str, str]:
+    """What a page shows, up to the end of its last tag, and the text after it.
+
+    In the first part every tag is closed, so no search for the end of a tag
+    runs through the rest of the page in vain.
+    """
+    seen = UNSEEN.sub(" ", page)
+    end = seen.rfind(">") + 1
+    return seen[:end], seen[end:]
+
+
 def page_text(page: str) -> str:
     """The text a reader sees: one line for each block, without markup, scripts or blank lines."""
-    plain = html.unescape(TAG.sub("", BREAK.sub("\n", UNSEEN.sub(" ", page))))
+    tagged, rest = marked_up(page)
+    plain = html.unescape(TAG.sub(lambda tag: "\n" if tag[1].lower() in BREAKS else "", tagged) + rest)
     return "\n".join(filter(None, (" ".join(line.split()) for line in plain.split("\n"))))
 
 
 def page_metadata(page: str, uri: str) -> dict:
     """Title and absolute links, in the page's order."""
-    seen = UNSEEN.sub(" ", page)
-    title = TITLE.search(seen)
+    tagged, _ = marked_up(page)
+    start = TITLE.search(tagged)
+    end = start and TITLE_END.search(tagged, start.end())
     links = []
-    for match in LINK.finditer(seen):
+    for match in filter(None, (LINK.match(tagged, tag.start()) for tag in TAG.finditer(tagged))):
         link = html.unescape(next(filter(None, match.groups()), "")).strip()
         try:
             links.append(urljoin(uri, link))
         except ValueError:  # not a valid address; kept as it stands
             links.append(link)
-    return {"title": " ".join(html.unescape(title[1]).split()) if title else None, "links": links}
+    title = " ".join(html.unescape(tagged[start.end():end.start()]).split()) if end else None
+    return {"title": title, "links": links}
 
 
 def derived_records(responses: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -277,12 +278,16 @@ def test_rarer_words_have_contexts_too(spark):
     assert scored[1][0] > scored[2][0] + 1
 
 
-def test_neighbours_reach_the_exact_ones(spark):
+@pytest.mark.parametrize("lengths", ["alike", "spread", "one very long"])
+def test_neighbours_reach_the_exact_ones(spark, lengths):
     draw = np.random.default_rng(2)
-    rows = [(i, [float(x) for x in draw.normal(size=8).astype(np.float32)]) for i in range(600)]
+    length = {"alike": np.ones(600), "spread": draw.lognormal(size=600), "one very long": np.where(np.arange(600) == 7, 1e4, 1)}
+    drawn = (draw.normal(size=(600, 8)) * length[lengths][:, None]).astype(np.float32)
+    rows = [(i, [float(x) for x in vector]) for i, vector in enumerate(drawn)]
     rows += [(i, rows[40][1]) for i in range(600, 660)]  # many equal vectors
     odd = [(1000, None), (1020, [0.0] * 8), (1040, [float("nan")] * 8), (1060, [None] * 8), (1080, [1.0, 2.0])]
-    vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
+    repeated = rows[:100] * 2 + [(None, rows[3][1])]
+    vectors = spark.createDataFrame(rows + odd + repeated, "vec_id long, embedding array<float>")
     found = neighbours.search(neighbours.build_index(vectors, shard=200), vectors.filter("vec_id % 20 = 0")).collect()
     points, hits, asked = np.array([r[1] for r in rows]), 0, 0
     for i in range(0, 660, 20):
@@ -290,12 +295,54 @@ def test_neighbours_reach_the_exact_ones(spark):
         best = sorted((-products[k], k) for k in range(len(rows)) if k != i)[:20]
         own = sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == i)
         assert [r[0] for r in own] == list(range(1, 21))
-        assert all(abs(score - products[k]) < 1e-9 for _, k, score in own)
+        assert len({k for _, k, _ in own}) == 20
+        assert all(abs(score - products[k]) <= 1e-9 * max(1, abs(score)) for _, k, score in own)
         hits, asked = hits + len({k for _, k in best} & {k for _, k, _ in own}), asked + 20
     assert hits >= 0.9 * asked
     assert not [r for r in found if r["query_id"] >= 1000 or r["vec_id"] >= 1000]
 
 
+def test_neighbours_of_nothing(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 2.0]), (2, [2.0, 1.0])], "vec_id long, embedding array<float>")
+    nothing = vectors.filter("vec_id > 2")
+    assert neighbours.search(neighbours.build_index(nothing), vectors).count() == 0
+    assert neighbours.search(neighbours.build_index(vectors), nothing).count() == 0
+
+
+def test_pages_with_unclosed_tags_take_linear_time():
+    for page in ("<a " * 350_000, "<a " * 350_000 + ">", "<title>" * 150_000, "<x " * 350_000 + "<p>"):
+        start = time.process_time()
+        warc.page_text(page), warc.page_metadata(page, "http://example.org/")
+        assert time.process_time() - start < 3  # minutes, if each tag searched the rest of the page
+    assert warc.page_text("1 <b>2</b> <p>3 < 4 <i 5") == "1 2\n3 < 4 <i 5"
+
+
+def test_long_notices_and_repeated_phrases(spark):
+    notice = [f"word{i}" for i in range(200)]
+    altered = " ".join(notice[:70] + ["more"] + notice[70:150] + notice[151:])
+    docs = spark.createDataFrame([(1, f"before it {altered}"), (2, " ".join(notice[:100])), (3, "CC BY NC " * 500)],
+                                 "doc_id long, text string")
+    found = by_id(licenses.find_licenses(docs, notices={" ".join(notice): "long"}), "spans")
+    assert {s["label"] for s in found[1][0]} == {"long"} and found[2][0] == []
+    assert [s["first_word"] for s in found[3][0]] == list(range(0, 1500, 3))
+
+
+def test_quality_verdict_does_not_depend_on_the_amount_of_trusted_text(spark):
+    draw = random.Random(4)
+    words = "river stone garden winter bridge letter market silver window".split()
+    prose = [" ".join(line for _ in range(5) for line in draw.sample(words, 9)) for _ in range(30)]
+    junk = ["".join(draw.choices("qxzjkvw 0123456789", k=300)) for _ in range(10)]
+    verdicts = []
+    for times in (1, 10):
+        rows = [(i, text) for i, text in enumerate(prose + junk)]
+        rows += [(100 + i, text) for i, text in enumerate((prose[:10] + junk[:3]) * (times - 1))]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        trusted = docs.filter("doc_id < 10 or doc_id >= 100 and (doc_id - 100) % 13 < 10").select("doc_id")
+        found = by_id(quality.score_quality(docs, trusted), "quality_rules")
+        verdicts.append([found[i][0]["kept"] for i in range(40)])
+    assert verdicts[0] == verdicts[1] == [True] * 30 + [False] * 10
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = ("<title>A &amp; B</title><script>var x='</p>'</script><p>One<b>two</b><br>three<!-- no --> "
             "<a href='/next'>go</a><p>caf&eacute;")
