@@ -80,14 +80,17 @@ def dangling_owners(spark: SparkSession, base: str) -> DataFrame:
                     F.coalesce("elsewhere", F.lit(False)).alias("elsewhere")))
 
 
+def with_last_poll(spark: SparkSession, base: str, log: LogKind) -> DataFrame:
+    """Current rows of one log with ``project_last_poll``, the time of their project's newest poll."""
+    newest = current(spark, base, log)
+    last_poll = logs.read_log(spark, base, log).groupBy(F.col("project_id").alias("_p")).agg(
+        F.max("ingested_at").alias("project_last_poll"))
+    return newest.join(last_poll, newest["project_id"].eqNullSafe(last_poll["_p"]), "inner").drop("_p")
+
+
 def vanished(spark: SparkSession, base: str, log: LogKind) -> DataFrame:
     """Resources of one log that their project's newest poll no longer lists."""
-    raw = logs.read_log(spark, base, log)
-    newest = state.latest(raw, log.id_col)
-    last_poll = raw.groupBy(F.col("project_id").alias("_p")).agg(
-        F.max("ingested_at").alias("project_last_poll"))
-    return (newest.join(last_poll, newest["project_id"].eqNullSafe(last_poll["_p"]), "inner")
-            .filter(F.col("ingested_at") < F.col("project_last_poll"))
+    return (with_last_poll(spark, base, log).filter(F.col("ingested_at") < F.col("project_last_poll"))
             .select(F.lit(log.kind).alias("kind"), F.col(log.id_col).alias("resource_id"),
                     "project_id", "name", F.col("ingested_at").alias("last_seen"),
                     "project_last_poll"))
@@ -104,8 +107,8 @@ def vanished_resources(spark: SparkSession, base: str) -> DataFrame:
 
 def live(spark: SparkSession, base: str, log: LogKind) -> DataFrame:
     """Current rows of resources that are not vanished."""
-    gone = vanished(spark, base, log).select(F.col("resource_id").alias(log.id_col))
-    return current(spark, base, log).join(gone, log.id_col, "left_anti")
+    return (with_last_poll(spark, base, log).filter(F.col("ingested_at") >= F.col("project_last_poll"))
+            .drop("project_last_poll"))
 
 
 def resource_lifetimes(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import quality
@@ -21,15 +21,23 @@ def check_not_null(spark: SparkSession, base: str) -> DataFrame:
                             ["instance_id", "project_id"])
 
 
-def check_unique(spark: SparkSession, base: str) -> DataFrame:
-    """One cost-summary row per VM and one price row per machine type, disk type and rate."""
-    parts = [
-        quality.unique(history.cost_summary(spark, base), "instance_id", "cost_summary"),
+def repeated_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Machine types, disk types and rates with more than one price row."""
+    return reduce(DataFrame.unionByName, [
         quality.unique(logs.read_instance_pricing(spark, base), "machine_type", "instance_pricing"),
         quality.unique(logs.read_disk_pricing(spark, base), "disk_type", "disk_pricing"),
         quality.unique(logs.read_snapshot_pricing(spark, base), "resource_type", "snapshot_pricing"),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    ])
+
+
+def check_unique(spark: SparkSession, base: str) -> DataFrame:
+    """One cost-summary row per VM and one price row per machine type, disk type and rate.
+
+    The cost summary has a VM's newest costed row, so the costed rows are
+    tested: a VM costed twice, say by a repeated link or price, shows here.
+    """
+    costed = quality.unique(costing.vm_details(spark, base), "instance_id", "cost_summary")
+    return costed.unionByName(repeated_prices(spark, base))
 
 
 def check_predicate(spark: SparkSession, base: str) -> DataFrame:
@@ -61,22 +69,39 @@ def timestamp_anomalies(spark: SparkSession, base: str) -> DataFrame:
                   [quality.time_rules(logs.read_log(spark, base, k), k.id_col, k.kind) for k in LOG_KINDS])
 
 
-CHECKS = [
-    ("check_not_null", check_not_null, True),
-    ("check_unique", check_unique, True),
-    ("check_predicate", check_predicate, True),
-    ("check_non_negative", check_non_negative, True),
-    ("log_key_conflicts", log_key_conflicts, False),
-    ("log_duplicate_rows", log_duplicate_rows, False),
-    ("timestamp_anomalies", timestamp_anomalies, False),
-    ("dangling_owners", current.dangling_owners, False),
-]
+BLOCKING = ["check_not_null", "check_unique", "check_predicate", "check_non_negative"]
+LOG_CHECKS = {
+    "log_key_conflicts": log_key_conflicts,
+    "log_duplicate_rows": log_duplicate_rows,
+    "timestamp_anomalies": timestamp_anomalies,
+    "dangling_owners": current.dangling_owners,
+}
+
+
+def cost_violations(details: DataFrame) -> DataFrame:
+    """``(check, violations)`` of the four blocking checks on costed VM rows, counted in one pass."""
+    def hits(conditions: list[Column]) -> Column:
+        return F.sum(reduce(Column.__add__, [F.coalesce(c, F.lit(False)).cast("bigint") for c in conditions]))
+
+    per_vm = details.groupBy("instance_id").agg(
+        hits([F.col("instance_id").isNull(), F.col("total_monthly_cost").isNull()]).alias("check_not_null"),
+        (F.count(F.lit(1)) > 1).cast("bigint").alias("check_unique"),
+        hits([F.col("project_id").isNull()]).alias("check_predicate"),
+        hits([F.col(c) < 0 for c in COST_COLUMNS]).alias("check_non_negative"))
+    totals = per_vm.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in BLOCKING])
+    return totals.unpivot([], BLOCKING, "check", "violations")
 
 
 def quality_report(spark: SparkSession, base: str) -> DataFrame:
     """One pass/fail line per check; the first four block a run."""
-    return reduce(DataFrame.unionByName,
-                  [quality.count_rows(fn(spark, base), name, blocking) for name, fn, blocking in CHECKS])
+    def counted(result: DataFrame, name: str) -> DataFrame:
+        return result.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check"), "violations")
+
+    counts = [cost_violations(costing.vm_details(spark, base)), counted(repeated_prices(spark, base), "check_unique"),
+              *[counted(check(spark, base), name) for name, check in LOG_CHECKS.items()]]
+    return (reduce(DataFrame.unionByName, counts).groupBy("check").agg(F.sum("violations").alias("violations"))
+            .select("check", "violations", (F.col("violations") == 0).alias("passed"),
+                    F.col("check").isin(BLOCKING).alias("blocking")))
 
 
 def run_gate(spark: SparkSession, base: str) -> DataFrame:

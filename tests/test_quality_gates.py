@@ -42,6 +42,10 @@ def test_checks_find_planted_faults(spark, faulty):
 def test_gates_fail_the_run(spark, faulty):
     report = {r["check"]: r for r in quality.quality_report(spark, faulty).collect()}
     assert not report["check_unique"]["passed"] and report["check_unique"]["blocking"]
+    counts = {"check_not_null": quality.check_not_null, "check_unique": quality.check_unique,
+              "check_predicate": quality.check_predicate, "check_non_negative": quality.check_non_negative}
+    for name, check in counts.items():
+        assert report[name]["violations"] == check(spark, faulty).count()
     with pytest.raises(CheckFailed):
         quality.run_gate(spark, faulty)
     with pytest.raises(CheckFailed):
@@ -63,3 +67,14 @@ def test_cost_summary_rejects_null_costs(spark):
                                   1.0, 0.0, 0.0, None, False, True, True, t)], cols)
     with pytest.raises(PySparkException):
         cost_summary_from(bad).collect()
+
+
+def test_a_vm_costed_twice_is_counted(spark):
+    rows = [(1, "p", 1.0, 0.0, 0.0, 1.0), (1, "p", 1.0, 0.0, 0.0, 1.0), (2, None, -1.0, 0.0, 0.0, -1.0),
+            (None, "p", 1.0, 0.0, 0.0, None)]
+    details = spark.createDataFrame(rows, "instance_id long, project_id string, instance_cost_monthly double, "
+                                          "disk_cost_monthly double, snapshot_cost_monthly double, total_monthly_cost double")
+    found = {r["check"]: r["violations"] for r in quality.cost_violations(details).collect()}
+    assert found == {"check_not_null": 2, "check_unique": 1, "check_predicate": 1, "check_non_negative": 2}
+    nothing = quality.cost_violations(details.filter("instance_id > 5")).collect()
+    assert len(nothing) == 4 and not any(r["violations"] for r in nothing)
