@@ -175,6 +175,8 @@ def build_index(vectors: DataFrame, most: int = NEIGHBOURS, shard: int | None =
 
     dealt = distinct.withColumn("dimension", F.size("embedding")).withColumn(
         "shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int"))
+    # A fixed number of partitions stays as it is: few bytes make much work here.
+    dealt = dealt.repartition(2 * shards, "dimension", "shard")
     return stored(dealt.groupBy("dimension", "shard").applyInPandas(build, "dimension int, shard int, graph binary"),
                   "graphs")
 
