@@ -51,3 +51,20 @@ def test_spans_follow_the_tie_rule_returns_and_gaps(spark):
     spans = replay.spans(spark.createDataFrame(rows, schemas.disk_log_schema()), "disk_id", grid).collect()
     assert sorted((r["first_run"], r["last_run"], r["size_gb"]) for r in spans) == [
         (0, 1, 1), (2, 2, 2), (3, 63, 1), (64, 69, 3)]
+
+
+def test_vms_without_a_zone_are_costed(spark, tmp_path):
+    inst = [(*row[:5], None, *row[6:]) for t in POLLS[:2] for row in fx.instance_rows(t)]
+    base = write_tables(spark, str(tmp_path / "no-zone"), fx.tables(
+        spark, inst, fx.disk_rows(POLLS[0]), fx.snapshot_rows(POLLS[0])))
+    rows = history.vm_change_log(spark, base).collect()
+    assert sorted((r["instance_id"], r["attached_disk_count"]) for r in rows) == [(i, 0) for i in range(1, 5)]
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark):
+    # Made-up label of one disk, first for its usage and then for its function.
+    rows = [("p", 7, "d", 1, "t", "z", None, None, usage, function, t)
+            for t, usage, function in [(POLLS[0], "db", None), (POLLS[1], None, "db")]]
+    grid = replay.run_grid(spark.createDataFrame([(t,) for t in POLLS[:2]], "run timestamp"))
+    spans = replay.spans(spark.createDataFrame(rows, schemas.disk_log_schema()), "disk_id", grid).collect()
+    assert sorted((r["first_run"], r["usage_label"], r["function_label"]) for r in spans) == [(0, "db", None), (1, None, "db")]
