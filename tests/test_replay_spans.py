@@ -68,3 +68,9 @@ def test_a_value_that_moves_to_another_column_is_a_change(spark):
     grid = replay.run_grid(spark.createDataFrame([(t,) for t in POLLS[:2]], "run timestamp"))
     spans = replay.spans(spark.createDataFrame(rows, schemas.disk_log_schema()), "disk_id", grid).collect()
     assert sorted((r["first_run"], r["usage_label"], r["function_label"]) for r in spans) == [(0, "db", None), (1, None, "db")]
+
+
+def test_compaction_spreads_rows_before_it_compares_them(spark, steady):
+    from fleetscope.plans.operations import compact_snapshot_log
+    plan = compact_snapshot_log(spark, steady)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_NUM")
