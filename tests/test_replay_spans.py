@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from fleetscope import schemas
-from fleetscope.operators import replay
+from fleetscope.operators import replay, state
 from fleetscope.plans import history
 from fleetscope.sources import logs
 from tests import fixtures as fx
@@ -53,6 +53,19 @@ def test_spans_follow_the_tie_rule_returns_and_gaps(spark):
         (0, 1, 1), (2, 2, 2), (3, 63, 1), (64, 69, 3)]
 
 
+def test_versions_of_a_log_shuffle_no_unchanged_sightings(spark, monkeypatch):
+    # Made-up sightings of one disk: a tie, a gap, a return to an earlier size, and one without a size.
+    sizes = {**{h: [1] for h in range(30)}, 30: [2, 1], 31: [1], 35: [1, 1], 64: [None], 66: [3]}
+    rows = [("p", 7, "d", s, "t", "z", None, None, None, None, POLLS[h]) for h, found in sizes.items() for s in found]
+    log = spark.createDataFrame(rows, schemas.disk_log_schema())
+    kept, materialize = [], replay.materialize
+    monkeypatch.setattr(replay, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    found = replay.versions(log, "disk_id")
+    expected = state.versions(log, "disk_id").drop("valid_to")
+    assert found.orderBy("valid_from").collect() == expected.orderBy("valid_from").collect()
+    assert max(df.count() for df in kept if "disk_id" in df.columns) == 4  # a row for each state
+
+
 def test_vms_without_a_zone_are_costed(spark, tmp_path):
     inst = [(*row[:5], None, *row[6:]) for t in POLLS[:2] for row in fx.instance_rows(t)]
     base = write_tables(spark, str(tmp_path / "no-zone"), fx.tables(
