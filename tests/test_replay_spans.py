@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetscope import schemas
 from fleetscope.operators import replay, state
@@ -87,3 +88,12 @@ def test_compaction_spreads_rows_before_it_compares_them(spark, steady):
     from fleetscope.plans.operations import compact_snapshot_log
     plan = compact_snapshot_log(spark, steady)._jdf.queryExecution().sparkPlan().toString()
     assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_NUM")
+
+
+def test_run_times_of_a_large_log_are_broadcast(spark):
+    # Three polls whose size is estimated from a log of 160 MB.
+    log = spark.range(20_000_000).filter("id < 3").select(F.timestamp_seconds("id").alias("ingested_at"))
+    grid = replay.runs_from_log(log)
+    rows = spark.range(20_000_000).withColumn("run_idx", F.col("id").cast("int") % 3)
+    plan = replay.attach_run_time(rows, grid)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan
