@@ -53,9 +53,9 @@ def snapshot_disk_key(snapshots: DataFrame) -> DataFrame:
 def snapshots_by_owner(disks: DataFrame, snapshots: DataFrame, by: list[str] = ()) -> DataFrame:
     """Distinct (owner key, snapshot) pairs: snapshots of each owner's attached disks.
 
-    Two equi-joins, one for snapshots whose path names a zone and one for
-    those that do not (any zone matches), then one row per owner key and
-    snapshot id. The output carries the owner key as ``project_id``, ``zone``,
+    One join by project and disk name, which also compares the zone where the
+    snapshot's path names one (else any zone matches), then one row per owner
+    key and snapshot id. The output carries the owner key as ``project_id``, ``zone``,
     ``owner_name`` and the snapshot's other columns unchanged.
     """
     by = list(by)
@@ -65,14 +65,10 @@ def snapshots_by_owner(disks: DataFrame, snapshots: DataFrame, by: list[str] = (
         F.col("owner_name").alias("_o_owner"), F.col("name").alias("_o_disk"))
     snaps = snapshot_disk_key(snapshots).filter(F.col("_src_disk").isNotNull())
     same_by = [F.col(c) == F.col("_o_" + c) for c in by]
-    base_on = [*same_by, F.col("_src_project") == F.col("_o_project"),
-               F.col("_src_disk") == F.col("_o_disk")]
-    with_zone = snaps.filter(F.col("_src_zone").isNotNull()).join(
-        owned, on=[*base_on, F.col("_src_zone") == F.col("_o_zone")], how="inner")
-    any_zone = snaps.filter(F.col("_src_zone").isNull()).join(owned, on=base_on, how="inner")
+    on = [*same_by, F.col("_src_project") == F.col("_o_project"), F.col("_src_disk") == F.col("_o_disk"),
+          F.col("_src_zone").isNull() | (F.col("_src_zone") == F.col("_o_zone"))]
     snap_cols = [c for c in snapshots.columns if c not in by and c != "project_id"]
     id_col = [c for c in snap_cols if c.endswith("_id")][0]
     pick = [*by, F.col("_o_project").alias("project_id"), F.col("_o_zone").alias("zone"),
             F.col("_o_owner").alias("owner_name"), *snap_cols]
-    linked = with_zone.select(*pick).unionByName(any_zone.select(*pick))
-    return linked.dropDuplicates([*by, *OWNER_KEY, id_col])
+    return snaps.join(owned, on=on).select(*pick).dropDuplicates([*by, *OWNER_KEY, id_col])

@@ -145,7 +145,7 @@ def state_by_run(log: DataFrame, key: str, grid: DataFrame) -> DataFrame:
     Output: the log's columns, with the poll that began the state as
     ``ingested_at``, plus ``run_idx``; one row per (key, run_idx).
     """
-    return (spans(log, key, grid).withColumn("run_idx", F.explode(F.sequence("first_run", "last_run")))
+    return (materialize(spans(log, key, grid)).withColumn("run_idx", F.explode(F.sequence("first_run", "last_run")))
             .drop("first_run", "last_run"))
 
 

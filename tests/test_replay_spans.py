@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope import schemas
-from fleetscope.operators import replay, state
+from fleetscope.operators import links, replay, state
 from fleetscope.plans import history
 from fleetscope.sources import logs
 from tests import fixtures as fx
@@ -97,3 +97,14 @@ def test_run_times_of_a_large_log_are_broadcast(spark):
     rows = spark.range(20_000_000).withColumn("run_idx", F.col("id").cast("int") % 3)
     plan = replay.attach_run_time(rows, grid)._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_snapshots_find_their_disks_in_one_join(spark):
+    # Made-up disks of one name in two zones, and snapshots that name a zone, another zone and none.
+    disks = [("p", i, "d", 1, "t", zone, "vm", None, None, None, POLLS[0]) for i, zone in enumerate(["a", "b", None])]
+    paths = ["projects/p/zones/a/disks/d", "projects/p/zones/c/disks/d", "disks/d"]
+    snapshots = spark.createDataFrame(list(enumerate(paths)), "snapshot_id int, source_disk string")
+    linked = links.snapshots_by_owner(spark.createDataFrame(disks, schemas.disk_log_schema()),
+                                      snapshots.withColumn("project_id", F.lit("p")))
+    assert sorted((r["snapshot_id"], str(r["zone"])) for r in linked.collect()) == [(0, "a"), (2, "None"), (2, "a"), (2, "b")]
+    assert linked._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
