@@ -149,6 +149,13 @@ def state_by_run(log: DataFrame, key: str, grid: DataFrame) -> DataFrame:
             .drop("first_run", "last_run"))
 
 
+def at_day_ends(spans: DataFrame, grid: DataFrame) -> DataFrame:
+    """The spans' states at the last run of each UTC day of ``grid``, as :func:`state_by_run` gives them."""
+    ends = grid.groupBy(F.to_date("run")).agg(F.max("run_idx").alias("run_idx")).agg(F.collect_list("run_idx")).scalar()
+    covered = F.array_intersect(F.sequence("first_run", "last_run"), ends)
+    return spans.withColumn("run_idx", F.explode(covered)).drop("first_run", "last_run")
+
+
 def at_runs(spans: DataFrame, runs: DataFrame, on: list[str]) -> DataFrame:
     """The spans' states at those of ``runs(*on, run_idx)`` that they cover, as rows with ``run_idx``; NULLs are equal."""
     named = runs.select(*[F.col(c).alias(f"_at_{c}") for c in on], "run_idx")

@@ -122,21 +122,30 @@ def vm_running_hours_cost(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- replays
 
+def spans_of(instance_log: DataFrame, disk_log: DataFrame, snapshot_log: DataFrame, grid: DataFrame) -> list[DataFrame]:
+    """The stored states of VMs, disks and snapshots with the runs of ``grid`` over which each was kept."""
+    return [replay.materialize(replay.spans(log, key, grid)) for log, key in (
+        (instance_log, "instance_id"), (disk_log, "disk_id"), (snapshot_log, "snapshot_id"))]
+
+
 def replay_changes_of(instance_log: DataFrame, disk_log: DataFrame, snapshot_log: DataFrame,
                       instance_pricing: DataFrame, disk_pricing: DataFrame, snapshot_pricing: DataFrame,
                       grid: DataFrame, compat: bool = False) -> DataFrame:
     """Every VM's wide costed row at those runs of ``grid`` (column ``run_idx``) at which it may have changed.
 
-    ``last_data_update`` is the poll that began the VM's state; :func:`_dated` gives the newest one.
+    ``last_data_update`` is the poll that began the VM's state; :func:`dated_versions` gives the newest one.
     """
-    pricing = [instance_pricing, disk_pricing, snapshot_pricing]
-    spans = [replay.materialize(replay.spans(log, key, grid)) for log, key in (
-        (instance_log, "instance_id"), (disk_log, "disk_id"), (snapshot_log, "snapshot_id"))]
+    return costed_changes(spans_of(instance_log, disk_log, snapshot_log, grid),
+                          [instance_pricing, disk_pricing, snapshot_pricing], compat)
+
+
+def costed_changes(spans: list[DataFrame], pricing: list[DataFrame], compat: bool = False) -> DataFrame:
+    """The rows of :func:`replay_changes_of` from the logs' spans and the machine, disk and snapshot prices."""
     states = changes.states_at_changes(*spans, [p for p in pricing if "run_idx" in p.columns], compat)
     return costs.vm_wide(*states, *pricing, by=["run_idx"], compat=compat)
 
 
-def _dated(versions: DataFrame, instance_log: DataFrame, grid: DataFrame) -> DataFrame:
+def dated_versions(versions: DataFrame, instance_log: DataFrame, grid: DataFrame) -> DataFrame:
     """Versions as the change log stores them, with their run's time and the VM's newest poll until then."""
     seen = replay.with_last_sighting(versions, instance_log, "instance_id", grid, "last_data_update")
     return replay.attach_run_time(seen, grid, "recorded_at").select("recorded_at", *costs.VM_DETAILS_COLUMNS)
@@ -196,7 +205,7 @@ def vm_change_log_of(instance_log: DataFrame, disk_log: DataFrame, snapshot_log:
     grid = replay.runs_from_log(snapshot_log) if grid is None else grid
     wide = replay_changes_of(instance_log, disk_log, snapshot_log, instance_pricing, disk_pricing,
                              snapshot_pricing, grid)
-    return _dated(change_versions(wide, prior), instance_log, grid)
+    return dated_versions(change_versions(wide, prior), instance_log, grid)
 
 
 COMPAT_FINGERPRINT = [
@@ -221,7 +230,7 @@ def vm_change_log_compat(spark: SparkSession, base: str) -> DataFrame:
     fp = F.struct(*[F.col(c) for c in COMPAT_FINGERPRINT])
     first_seen = F.min("run_idx").over(Window.partitionBy("instance_id", fp))
     versions = wide.withColumn("_first", first_seen).filter(F.col("run_idx") == F.col("_first"))
-    return _dated(versions, instances, grid)
+    return dated_versions(versions, instances, grid)
 
 
 SUMMARY_COLUMNS = [
@@ -312,7 +321,12 @@ def daily_cost_trend_of(instance_log: DataFrame, disk_log: DataFrame, snapshot_l
     grid = replay.day_end_runs(snapshot_log) if grid is None else grid
     states = [replay.state_by_run(log, key, grid) for log, key in (
         (instance_log, "instance_id"), (disk_log, "disk_id"), (snapshot_log, "snapshot_id"))]
-    wide = costs.vm_wide(*states, instance_pricing, disk_pricing, snapshot_pricing, by=["run_idx"])
+    return cost_trend(states, [instance_pricing, disk_pricing, snapshot_pricing], grid)
+
+
+def cost_trend(states: list[DataFrame], pricing: list[DataFrame], grid: DataFrame) -> DataFrame:
+    """Cost per project at each run of the ``states`` of VMs, disks and snapshots; ``grid`` has the runs' times."""
+    wide = costs.vm_wide(*states, *pricing, by=["run_idx"])
     per = wide.groupBy("run_idx", "project_id").agg(
         F.count(F.lit(1)).alias("vms"),
         F.count(F.when(F.col("status") == "RUNNING", 1)).alias("running_vms"),

@@ -75,11 +75,12 @@ def write_price_history(spark: SparkSession, base: str, target: str) -> None:
     inputs = [logs.read_log(spark, base, kind) for kind in (INSTANCES, DISKS, SNAPSHOTS)]
     changes = logs.read_price_changes(spark, base)
     runs = replay.runs_from_log(inputs[2])
-    versions = history.vm_change_log_of(*inputs, *prices_by_run(changes, runs), grid=runs)
+    # The trend's runs are among those of the change log, so both use the same states and prices.
+    spans, prices = history.spans_of(*inputs, runs), prices_by_run(changes, runs)
+    versions = history.dated_versions(history.change_versions(history.costed_changes(spans, prices)), inputs[0], runs)
     sinks.append_new(spark, versions, f"{target}/vm_change_log", "recorded_day", "recorded_at",
                      ["instance_id", "recorded_at"])
-    ends = replay.day_end_runs(inputs[2])
-    trend = history.daily_cost_trend_of(*inputs, *prices_by_run(changes, ends), grid=ends)
+    trend = history.cost_trend([replay.at_day_ends(s, runs) for s in spans], prices, runs)
     sinks.append_new(spark, trend, f"{target}/daily_cost_trend", "day", "as_of", ["project_id", "as_of"])
 
 

@@ -108,3 +108,16 @@ def test_snapshots_find_their_disks_in_one_join(spark):
                                       snapshots.withColumn("project_id", F.lit("p")))
     assert sorted((r["snapshot_id"], str(r["zone"])) for r in linked.collect()) == [(0, "a"), (2, "None"), (2, "a"), (2, "b")]
     assert linked._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_states_at_day_ends_come_from_the_spans_over_all_runs(spark):
+    # Made-up sizes of one disk over three days: it changes within the first and at the end of the second.
+    sizes = {h: 1 if h < 5 else 2 if h < 47 else 3 for h in range(70)}
+    log = spark.createDataFrame([("p", 7, "d", size, "t", "z", None, None, None, None, POLLS[h]) for h, size in sizes.items()],
+                                schemas.disk_log_schema())
+    runs, ends = replay.runs_from_log(log), replay.day_end_runs(log)
+    found, expected = ([(r["run"], r["size_gb"]) for r in replay.attach_run_time(states, grid).orderBy("run").collect()]
+                       for states, grid in ((replay.at_day_ends(replay.spans(log, "disk_id", runs), runs), runs),
+                                            (replay.state_by_run(log, "disk_id", ends), ends)))
+    assert found == expected == [(t, sizes[POLLS.index(t)]) for t, _ in expected]
+    assert len(found) >= 3
