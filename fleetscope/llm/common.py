@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetscope.session import checkpoint_dir
 
 
+written: dict[str, str] = {}  # folders that this run wrote, by name
+
+
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The table ``name`` in the data folder ``base``."""
     return spark.read.parquet(f"{base}/{name}.parquet")
@@ -26,9 +29,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    written[os.path.basename(path)] = path
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove the folders of tables that ``stored`` wrote in this run; nothing may read these tables again."""
+    for df in tables:
+        for name in {file.split("/")[-2] for file in df.inputFiles()} & written.keys():
+            path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(written.pop(name))
+            path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``, which bounds what a step holds in Python."""
     for batch in batches:

@@ -9,6 +9,7 @@ import re
 import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ import corpus_pipeline
 from fleetscope.llm import (bpe, language_model, licenses, neighbours, packing, quality, simhash, token_counts,
                             toxicity, warc)
 from fleetscope.llm.common import tokenizer_file
+from fleetscope.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PROSE = "the river runs past the old mill and the children watch the boats go by until the evening light fades away"
@@ -278,6 +280,23 @@ def test_rarer_words_have_contexts_too(spark):
     assert scored[1][0] > scored[2][0] + 1
 
 
+def test_language_model_with_few_short_codes_and_little_disk(spark):
+    draw = random.Random(3)
+    texts = [(" ".join(draw.choices("abcdefgh", range(1, 9), k=60)),) for _ in range(12)]
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("*/_SUCCESS"))
+    model = language_model.train(spark.createDataFrame(texts, "text string"), most=3)
+    assert len(model.frequent.count) == 3
+    # Of all that fitting writes, the texts' words, their counts and the model's figures stay.
+    assert {path.parent.name.rsplit("-", 1)[0] for path in set(folder.glob("*/_SUCCESS")) - before} == {"word-blocks", "word-counts", "figures"}
+    symbols = model.words.select("word").unionByName(spark.createDataFrame([(1,)], "word long"))  # 1: an unknown word
+    chances = language_model.pair_chances(symbols.select(F.col("word").alias("before")).crossJoin(symbols), model).collect()
+    sums = {}
+    for row in chances:
+        sums[row["before"]] = sums.get(row["before"], 0) + row["chance"]
+    assert len(sums) == 10 and np.allclose(list(sums.values()), 1)
+
+
 @pytest.mark.parametrize("lengths", ["alike", "spread", "one very long"])
 def test_neighbours_reach_the_exact_ones(spark, lengths):
     draw = np.random.default_rng(2)
