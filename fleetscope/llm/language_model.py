@@ -39,7 +39,7 @@ BURN_IN, SAMPLES = 3, 5
 ALPHA = 0.1
 END = b""  # stands before the first word and after the last
 FREQUENT = 1 << 17  # most words with short codes
-BLOCK = 1 << 21  # tokens after which a block of texts ends
+BLOCK = 1 << 20  # tokens after which a block of texts ends
 BUCKET = 1 << 20  # training tokens for each bucket of pairs
 LONG = 1 << 62  # set in the codes of all other words
 COUNT, TABLES, CHANCE = -1, -2, -3  # in place of a pair's second word: figures of the first
