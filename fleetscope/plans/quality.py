quality_report: shuffle hashes of log rows, not whole rows

Symptom: quality_report shuffled 103 MB for 4 MB of logs and prices.
Evidence: Nearly all of it came from the two checks for conflicting and repeated log rows. Both count distinct rows and sent every column of every row through a shuffle.
Fix: Both checks now count copies of a row by resource, poll and a 64-bit hash of the other columns, NULLs included, so URLs, names and labels stay out of the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 809 -> 751 s, shuffle 11.23 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 805 -> 671 MB; at 6 GB of input CPU 4580 -> 2974 s, shuffle 66.77 -> 16.64 GB, spill 21.34 -> 2.00 GB, read 15.87 -> 15.87 GB, longest task 64 -> 14 s, peak JVM execution memory of a task 1275 -> 906 MB; with hot keys, at 1 GB of input CPU 896 -> 696 s, shuffle 11.10 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 805 -> 671 MB.

@@ -60,7 +60,7 @@ def log_key_conflicts(spark: SparkSession, base: str) -> DataFrame:
 def log_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
     """Rows loaded more than once, per log, poll and project."""
     return reduce(DataFrame.unionByName,
-                  [quality.repeated_rows(logs.read_log(spark, base, k), k.kind) for k in LOG_KINDS])
+                  [quality.repeated_rows(logs.read_log(spark, base, k), k.id_col, k.kind) for k in LOG_KINDS])
 
 
 def timestamp_anomalies(spark: SparkSession, base: str) -> DataFrame:

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from fleetscope import schemas
-from fleetscope.operators.quality import CheckFailed
+from fleetscope.operators.quality import CheckFailed, repeated_rows, row_variants
 from fleetscope.plans import operations, quality
 from tests import fixtures as fx
 from tests.conftest import write_tables
@@ -78,3 +78,25 @@ def test_a_vm_costed_twice_is_counted(spark):
     assert found == {"check_not_null": 2, "check_unique": 1, "check_predicate": 1, "check_non_negative": 2}
     nothing = quality.cost_violations(details.filter("instance_id > 5")).collect()
     assert len(nothing) == 4 and not any(r["violations"] for r in nothing)
+
+
+def test_log_checks_tell_repeated_from_differing_rows(spark):
+    # Made-up rows: 1 is repeated, 2 has its label in another column, 3 names two projects, one row has no id and no poll.
+    rows = [(1, "p", "a", None, fx.T0), (1, "p", "a", None, fx.T0), (2, "p", "a", None, fx.T0), (2, "p", None, "a", fx.T0),
+            (3, "p", None, None, fx.T0), (3, None, None, None, fx.T0), (1, "p", "b", None, fx.T1),
+            (None, "p", "a", "a", None), (None, "p", "a", "b", None), (None, "p", "a", "b", None)]
+    log = spark.createDataFrame(rows, "disk_id long, project_id string, usage_label string, function_label string, "
+                                      "ingested_at timestamp")
+    variants = {(r["resource_id"], r["variants"], r["rows"]) for r in row_variants(log, "disk_id", "disks").collect()}
+    assert variants == {(2, 2, 2), (3, 2, 2), (None, 2, 3)}
+    repeated = {(r["ingested_at"], r["project_id"], r["rows"], r["surplus_rows"])
+                for r in repeated_rows(log, "disk_id", "disks").collect()}
+    assert repeated == {(fx.T0, "p", 5, 1), (None, "p", 3, 1)}
+    assert row_variants(log.limit(0), "disk_id", "disks").isEmpty() and repeated_rows(log.limit(0), "disk_id", "disks").isEmpty()
+
+
+def test_log_checks_shuffle_no_wide_columns(spark, faulty):
+    for check in (quality.log_key_conflicts, quality.log_duplicate_rows):
+        plan = check(spark, faulty)._jdf.queryExecution().executedPlan().toString()
+        shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffled and not any("source_disk" in line for line in shuffled)
